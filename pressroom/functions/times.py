@@ -8,9 +8,9 @@ Accepted forms (surrounding white space ignored):
 * ``iso``: ``yyyy-MM-ddTHH:mm:ssZ`` (UTC);
 * ``epoch_s`` / ``epoch_ms``: 10 or 13 digits.
 
-The first three are local times at a given offset (UTC+8 by default). Fields
-are validated before the timestamp is built, so impossible dates give NULL
-instead of rolling over.
+The first three are local times at a given offset (UTC+8 by default). A shape
+regex picks the form; Spark's strict datetime parser then builds the value,
+so impossible dates such as 2024-02-30 give NULL instead of rolling over.
 """
 
 from __future__ import annotations
@@ -18,57 +18,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-YMD_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
-YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
-HAN = r"^(\d{4})年(\d{1,2})月(\d{1,2})日(?: ?(\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
-MON = r"^([A-Za-z]{3})-(\d{1,2})-(\d{2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-ISO = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+HMS = r"(?: \d{1,2}:\d{1,2}(?::\d{1,2})?)?"
+SHAPES = {
+    "ymd_dash": r"^\d{4}-\d{1,2}-\d{1,2}" + HMS + "$",
+    "ymd_slash": r"^\d{4}/\d{1,2}/\d{1,2}" + HMS + "$",
+    "han": r"^\d{4}年\d{1,2}月\d{1,2}日(?: ?\d{1,2}:\d{1,2}(?::\d{1,2})?)?$",
+    "mon": r"^[A-Za-z]{3}-\d{1,2}-\d{2} \d{1,2}:\d{1,2}:\d{1,2}$",
+    "iso": r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$",
+    "epoch_s": r"^\d{10}$",
+    "epoch_ms": r"^\d{13}$",
+}
 
-# English month abbreviations, January first.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-
-def _num(text: Column, pattern: str, group: int, default: int | None = None) -> Column:
-    piece = F.regexp_extract(text, pattern, group)
-    value = F.when(piece != "", piece.cast("int"))
-    return value if default is None else F.coalesce(value, F.lit(default))
-
-
-def _build(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column, tz: str) -> Column:
-    ok = ((mo >= 1) & (mo <= 12) & (d >= 1) & (d <= 31) & (h <= 23) & (mi <= 59) & (s <= 59))
-    return F.when(ok, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit(tz)))
-
-
-def _from_fields(text: Column, pattern: str, tz: str) -> Column:
-    return _build(_num(text, pattern, 1), _num(text, pattern, 2), _num(text, pattern, 3),
-                  _num(text, pattern, 4, 0), _num(text, pattern, 5, 0), _num(text, pattern, 6, 0), tz)
-
-
-def _month_number(abbr: Column) -> Column:
-    expr = None
-    for i, name in enumerate(MONTHS, start=1):
-        cond = F.lower(abbr) == name
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+def _parse(text: Column, patterns: list[str]) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
 
 
 def parse_mixed_time(raw: Column, local_tz: str = "+08:00") -> tuple[Column, Column]:
-    """Return ``(timestamp, form_name)`` expressions for mixed-format time text."""
+    """Return ``(timestamp, form_name)`` expressions for mixed-format time text.
+
+    Values are parsed in the session zone, which must be UTC, and local forms
+    are then shifted from ``local_tz``.
+    """
     t = F.trim(raw)
-    mon = _build(F.lit(2000) + _num(t, MON, 3), _month_number(F.regexp_extract(t, MON, 1)),
-                 _num(t, MON, 2), _num(t, MON, 4), _num(t, MON, 5), _num(t, MON, 6), local_tz)
-    candidates = [
-        ("ymd", t.rlike(YMD_DASH), _from_fields(t, YMD_DASH, local_tz)),
-        ("ymd", t.rlike(YMD_SLASH), _from_fields(t, YMD_SLASH, local_tz)),
-        ("han", t.rlike(HAN), _from_fields(t, HAN, local_tz)),
-        ("mon", t.rlike(MON), mon),
-        ("iso", t.rlike(ISO), _from_fields(t, ISO, "UTC")),
-        ("epoch_s", t.rlike(r"^\d{10}$"), F.timestamp_seconds(t.cast("long"))),
-        ("epoch_ms", t.rlike(r"^\d{13}$"), F.timestamp_millis(t.cast("long"))),
+    han = F.regexp_replace(t, "日 ", "日")
+
+    def local(v: Column) -> Column:
+        return F.to_utc_timestamp(v, local_tz)
+
+    forms = [
+        ("ymd", t.rlike(SHAPES["ymd_dash"]), local(_parse(t, ["y-M-d H:m:s", "y-M-d H:m", "y-M-d"]))),
+        ("ymd", t.rlike(SHAPES["ymd_slash"]), local(_parse(t, ["y/M/d H:m:s", "y/M/d H:m", "y/M/d"]))),
+        ("han", t.rlike(SHAPES["han"]), local(_parse(han, ["y年M月d日H:m:s", "y年M月d日H:m", "y年M月d日"]))),
+        ("mon", t.rlike(SHAPES["mon"]), local(_parse(t, ["MMM-d-yy H:m:s"]))),
+        ("iso", t.rlike(SHAPES["iso"]), _parse(t, ["yyyy-MM-dd'T'HH:mm:ss'Z'"])),
+        ("epoch_s", t.rlike(SHAPES["epoch_s"]), F.timestamp_seconds(t.try_cast("long"))),
+        ("epoch_ms", t.rlike(SHAPES["epoch_ms"]), F.timestamp_millis(t.try_cast("long"))),
     ]
     ts = None
     fmt = None
-    for name, cond, value in candidates:
+    for name, cond, value in forms:
         ts = F.when(cond, value) if ts is None else ts.when(cond, value)
         fmt = F.when(cond, F.lit(name)) if fmt is None else fmt.when(cond, F.lit(name))
     return ts, F.when(ts.isNotNull(), fmt)
