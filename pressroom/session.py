@@ -74,3 +74,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package() -> None:
+    """Send this package's code inside pickled Python functions.
+
+    Functions handed to ``applyInPandas`` / ``mapInPandas`` then run on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
