@@ -156,3 +156,40 @@ SELECT period, start_day, end_day,
           AND CAST(timezone('UTC', a.fetch_time) AS DATE) < end_day) AS n
 FROM p
 """
+
+
+ARTICLE_TABLE = "pressroom_articles_by_day"
+
+
+def load_partitioned(df, table: str, part_col: str, location: str | None = None) -> None:
+    """Create ``table`` partitioned by ``part_col`` if absent, then overwrite only the partitions in ``df``.
+
+    The table is external at ``location`` (by default under the warehouse
+    folder), so a later session re-attaches it with its partitions.
+    """
+    spark = df.sparkSession
+    if location is None:
+        location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + table
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+              f"PARTITIONED BY (`{part_col}`) LOCATION '{location}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception as err:  # a new table has no folder yet
+        if "does not exist" not in str(err):
+            raise
+    order = spark.table(table).columns
+    (df.select(*order).write.option("partitionOverwriteMode", "dynamic")
+       .insertInto(table, overwrite=True))
+
+
+def load_article_table(spark: SparkSession, base: str, table: str = ARTICLE_TABLE) -> DataFrame:
+    """Load articles into a catalog table partitioned by UTC fetch day and read the table back."""
+    a = read_table(spark, base, "articles").withColumn("fetch_day", F.to_date("fetch_time"))
+    load_partitioned(a, table, "fetch_day")
+    return spark.table(table)
+
+
+LOAD_ARTICLE_TABLE_SQL = """
+SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS fetch_day FROM articles
+"""
