@@ -1,0 +1,46 @@
+"""Standard 32-bit MurmurHash3 (x86 variant) of UTF-8 text, as ``HashingTF`` and
+``FeatureHasher`` use it, for hashing distinct terms in Arrow batches."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+C1, C2 = 0xCC9E2D51, 0x1B873593
+MASK = 0xFFFFFFFF
+
+
+def _mix(k: int) -> int:
+    k = (k * C1) & MASK
+    k = ((k << 15) | (k >> 17)) & MASK
+    return (k * C2) & MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 x86 of ``data``."""
+    h = seed & MASK
+    n = len(data) // 4
+    for i in range(n):
+        h ^= _mix(int.from_bytes(data[4 * i:4 * i + 4], "little"))
+        h = ((h << 13) | (h >> 19)) & MASK
+        h = (h * 5 + 0xE6546B64) & MASK
+    tail = data[4 * n:]
+    if tail:
+        h ^= _mix(int.from_bytes(tail, "little"))
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def hash_slot(term: Column, n_features: int, seed: int = 42) -> Column:
+    """Non-negative remainder of the term's MurmurHash3 by ``n_features`` (Arrow-batched)."""
+    @F.pandas_udf("int")
+    def slot(s: pd.Series) -> pd.Series:
+        return s.map(lambda t: murmur3_32(t.encode("utf-8"), seed) % n_features if t is not None else None)
+    # Marked nondeterministic so the optimizer never evaluates it below a distinct.
+    return slot.asNondeterministic()(term)
