@@ -150,6 +150,15 @@ WHERE prev IS NULL OR sent_at - prev >= INTERVAL 24 HOUR
 """
 
 
+def stream_notice_dedup_approx(spark: SparkSession, base: str, capacity: int = 100_000_000,
+                               fp_rate: float = 0.001) -> DataFrame:
+    """Row-notice dedup with a fixed-size time filter: a subset of the exact result."""
+    from pressroom.operators.dedup import approx_first_within_horizon
+    n = dedup_candidates(_bus(spark, base)).select("partition", "offset", "row_key", "table_name", "sent_at")
+    return approx_first_within_horizon(n, "row_key", "sent_at", ["partition", "offset"], HORIZON_MS,
+                                       capacity, fp_rate)
+
+
 def publisher_daily_counts(passed: DataFrame, articles: DataFrame, registered: DataFrame) -> DataFrame:
     """Distinct notified posts per registered publisher and UTC+8 publish day.
 

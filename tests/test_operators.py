@@ -331,3 +331,14 @@ def test_saved_model_predicts_the_same(spark, small_dir, tmp_out):
     a = {r.row_key: r.predicted for r in model.transform(test).collect()}
     b = {r.row_key: r.predicted for r in PipelineModel.load(path).transform(test).collect()}
     assert a == b
+
+
+def test_approximate_notice_dedup_is_a_subset_of_the_exact_one(spark, sf_dir):
+    from pressroom.plans import messages
+    exact = messages.stream_notice_dedup(spark, sf_dir)
+    full = messages.stream_notice_dedup_approx(spark, sf_dir)
+    tiny = messages.stream_notice_dedup_approx(spark, sf_dir, capacity=20, fp_rate=0.2)
+    for approx in (full, tiny):
+        assert approx.join(exact, ["partition", "offset"], "left_anti").count() == 0
+    n_exact = exact.count()
+    assert n_exact - full.count() <= 0.001 * n_exact
