@@ -342,3 +342,28 @@ def test_approximate_notice_dedup_is_a_subset_of_the_exact_one(spark, sf_dir):
         assert approx.join(exact, ["partition", "offset"], "left_anti").count() == 0
     n_exact = exact.count()
     assert n_exact - full.count() <= 0.001 * n_exact
+
+
+def test_file_sources_round_trip(spark, tmp_out):
+    from pressroom.sources import files
+    for label, texts in {"flood": ["rain\nriver", "levee"], "fire": ["smoke"]}.items():
+        os.makedirs(os.path.join(tmp_out, "corpus", label))
+        for i, t in enumerate(texts):
+            with open(os.path.join(tmp_out, "corpus", label, f"{i}.txt"), "w") as fh:
+                fh.write(t)
+    corpus = {(r.label, r.text) for r in files.read_corpus(spark, os.path.join(tmp_out, "corpus")).collect()}
+    assert corpus == {("flood", "rainriver"), ("flood", "levee"), ("fire", "smoke")}
+    with open(os.path.join(tmp_out, "vec.csv"), "w") as fh:
+        fh.write("a,1,0.5 1.5\nb,2,bad 2\n")
+    rows = files.read_delimited(spark, os.path.join(tmp_out, "vec.csv"), "k string, n int, v string",
+                                vector_sep=" ", vector_col="v").orderBy("k").collect()
+    assert [(r.k, r.n, r.v) for r in rows] == [("a", 1, [0.5, 1.5]), ("b", 2, [None, 2.0])]
+    with open(os.path.join(tmp_out, "lines.json"), "w") as fh:
+        fh.write('{"a": "x"}\n{"a": null, "b": 3}\n')
+    js = files.read_json_lines(spark, os.path.join(tmp_out, "lines.json"), "a string, b long", {"a": "", "b": 0})
+    assert sorted((r.a, r.b) for r in js.collect()) == [("", 3), ("x", 0)]
+    df = spark.range(10).selectExpr("id", "cast(id as string) as s")
+    files.export_files(df, os.path.join(tmp_out, "out"), n_files=3)
+    back = spark.read.option("header", True).csv(os.path.join(tmp_out, "out"))
+    assert back.count() == 10 and len([f for f in os.listdir(os.path.join(tmp_out, "out")) if f.endswith(".csv")]) == 3
+    assert files.read_lines(spark, os.path.join(tmp_out, "lines.json")).count() == 2
