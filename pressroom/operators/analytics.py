@@ -160,3 +160,26 @@ def with_grand_total(df: DataFrame, value: Column, name: str = "total",
     """Attach a global aggregate to every row as a scalar subquery (computed once)."""
     total = (source if source is not None else df).agg(value).scalar()
     return df.withColumn(name, total)
+
+
+def with_neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
+                    prev_prefix: str | None = "prev_", next_prefix: str | None = None) -> DataFrame:
+    """Values of ``cols`` on the previous and/or next row of the same key, in ``order``.
+
+    Unlike a window partitioned by the key, a key holding a large share of all
+    rows is spread over many tasks: rows are numbered in the total order
+    (key, order) by range partitioning, and neighbours are found by an
+    equi-join on the position, which is unique. ``order`` with ``key`` must
+    identify a row.
+    """
+    pos = global_positions(df, [key, *order], out="_pos")
+    out = pos
+    for prefix, shift in ((prev_prefix, 1), (next_prefix, -1)):
+        if prefix is None:
+            continue
+        other = pos.select((F.col("_pos") + shift).alias("_pos"), F.col(key).alias("_nk"),
+                           *[F.col(c).alias(f"_n_{c}") for c in cols])
+        out = out.join(other, "_pos", "left")
+        out = out.select(*[c for c in out.columns if c not in {"_nk", *[f"_n_{c}" for c in cols]}],
+                         *[F.when(F.col("_nk") == F.col(key), F.col(f"_n_{c}")).alias(f"{prefix}{c}") for c in cols])
+    return out.drop("_pos")

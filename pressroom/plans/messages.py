@@ -124,14 +124,15 @@ def first_within_horizon(notices: DataFrame, horizon_ms: int = HORIZON_MS) -> Da
 
     Ordering is event time, then partition, then offset; only the previous
     notice of the same key needs to be compared, since it is the latest
-    earlier one.
+    earlier one. The previous notice is found by position in the total order,
+    so a key notified very many times does not land in one task.
     """
-    w = Window.partitionBy("row_key").orderBy("sent_at", "partition", "offset")
-    prev = F.lag("sent_at").over(w)
-    gap_ms = (F.unix_micros("sent_at") - F.unix_micros(prev)) / 1000
-    return (notices.withColumn("_gap", gap_ms)
-                   .filter(F.col("_gap").isNull() | (F.col("_gap") >= horizon_ms))
-                   .drop("_gap"))
+    from pressroom.operators.analytics import with_neighbours
+    n = with_neighbours(notices, "row_key", ["sent_at", "partition", "offset"], ["sent_at"])
+    gap_ms = (F.unix_micros("sent_at") - F.unix_micros("prev_sent_at")) / 1000
+    return (n.withColumn("_gap", gap_ms)
+             .filter(F.col("_gap").isNull() | (F.col("_gap") >= horizon_ms))
+             .drop("_gap", "prev_sent_at"))
 
 
 def stream_notice_dedup(spark: SparkSession, base: str) -> DataFrame:

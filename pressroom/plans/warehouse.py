@@ -55,9 +55,9 @@ FROM orders
 def previous_order_date(spark: SparkSession, base: str) -> DataFrame:
     """Date of the same customer's previous and next order."""
     o = orders(spark, base).select("o_orderkey", "o_custkey", "o_orderdate")
-    return (A.neighbour_values(o, "o_custkey", ["o_orderdate", "o_orderkey"], "o_orderdate",
-                               "prev_date", "next_date")
-             .select("o_orderkey", "o_custkey", "prev_date", "next_date"))
+    n = A.with_neighbours(o, "o_custkey", ["o_orderdate", "o_orderkey"], ["o_orderdate"], "prev_", "next_")
+    return n.select("o_orderkey", "o_custkey", F.col("prev_o_orderdate").alias("prev_date"),
+                    F.col("next_o_orderdate").alias("next_date"))
 
 
 PREVIOUS_ORDER_DATE_SQL = """

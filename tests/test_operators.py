@@ -367,3 +367,16 @@ def test_file_sources_round_trip(spark, tmp_out):
     back = spark.read.option("header", True).csv(os.path.join(tmp_out, "out"))
     assert back.count() == 10 and len([f for f in os.listdir(os.path.join(tmp_out, "out")) if f.endswith(".csv")]) == 3
     assert files.read_lines(spark, os.path.join(tmp_out, "lines.json")).count() == 2
+
+
+def test_neighbours_by_position_match_a_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    rng = np.random.default_rng(11)
+    # a third of the rows belong to one key
+    rows = [("hot" if i % 3 == 0 else f"k{rng.integers(0, 40)}", int(rng.integers(0, 500)), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+    got = A.with_neighbours(df, "k", ["t", "id"], ["t"], "prev_", "next_")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select("k", "t", "id", F.lag("t").over(w).alias("prev_t"), F.lead("t").over(w).alias("next_t"))
+    assert sorted(tuple(r) for r in got.select("k", "t", "id", "prev_t", "next_t").collect()) == \
+        sorted(tuple(r) for r in want.collect())
