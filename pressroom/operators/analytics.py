@@ -183,3 +183,29 @@ def with_neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequenc
         out = out.select(*[c for c in out.columns if c not in {"_nk", *[f"_n_{c}" for c in cols]}],
                          *[F.when(F.col("_nk") == F.col(key), F.col(f"_n_{c}")).alias(f"{prefix}{c}") for c in cols])
     return out.drop("_pos")
+
+
+def positional_sums(df: DataFrame, key: str, order: Sequence[str], value: str, before: int = 2,
+                    after: int = 2) -> DataFrame:
+    """Trailing (``before`` rows and current) and leading (current and ``after`` rows) sums per key.
+
+    Same result as ROWS frames over a window partitioned by ``key``, but rows
+    are numbered in the range-partitioned total order and each offset is an
+    equi-join on the unique position, so a hot key is spread over many tasks.
+    """
+    pos = global_positions(df, [key, *order], out="_pos")
+    base = pos.select("_pos", F.col(key).alias("_k"), F.col(value).alias("_x"))
+    out = pos
+    for d in [*range(1, before + 1), *[-a for a in range(1, after + 1)]]:
+        shifted = base.select((F.col("_pos") + d).alias("_pos"), F.col("_k").alias(f"_k{d}"),
+                              F.col("_x").alias(f"_x{d}"))
+        out = out.join(shifted, "_pos", "left")
+
+    def part(d: int):
+        return F.when(F.col(f"_k{d}") == F.col(key), F.col(f"_x{d}"))
+
+    trailing = F.aggregate(F.array_compact(F.array(F.col(value), *[part(d) for d in range(1, before + 1)])),
+                           F.lit(0.0), lambda acc, x: acc + x)
+    leading = F.aggregate(F.array_compact(F.array(F.col(value), *[part(-a) for a in range(1, after + 1)])),
+                          F.lit(0.0), lambda acc, x: acc + x)
+    return out.select(*df.columns, trailing.alias("trailing"), leading.alias("leading"))

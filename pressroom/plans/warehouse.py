@@ -70,7 +70,7 @@ FROM orders WINDOW w AS (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
 def moving_spend(spark: SparkSession, base: str) -> DataFrame:
     """Three-order trailing and leading value sums per customer."""
     o = orders(spark, base).select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-    return (A.moving_sums(o, "o_custkey", ["o_orderdate", "o_orderkey"], "o_totalprice", 2, 2)
+    return (A.positional_sums(o, "o_custkey", ["o_orderdate", "o_orderkey"], "o_totalprice", 2, 2)
              .select("o_orderkey", "o_custkey", F.col("trailing").alias("trailing3"),
                      F.col("leading").alias("leading3")))
 
