@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.session import cut_lineage
+
 
 def monthly_totals(df: DataFrame, key: str, date_col: str, value: str | None = None,
                    month_col: str = "month") -> DataFrame:
@@ -30,9 +32,11 @@ def with_running_sums(df: DataFrame, partition: Sequence[str], order: Sequence[s
 
     The frame is ROWS from the first row to the current one; the input is
     expected to be one row per ordering value (for example already aggregated).
+    NULL ordering values come last, as in SQL's default ascending order.
     """
     w = (Window.partitionBy(*partition) if partition else Window.partitionBy())
-    w = w.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = w.orderBy(*[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
     for name, src in cols.items():
         df = df.withColumn(name, F.sum(src).over(w))
     return df
@@ -47,10 +51,23 @@ def cumulative_monthly_totals(df: DataFrame, key: str, date_col: str, value: str
 
 def running_sum_range(df: DataFrame, key: str, order: str, value: str,
                       out: str = "running") -> DataFrame:
-    """Running sum per key with the RANGE frame, so rows with equal order share a value."""
-    w = (Window.partitionBy(key).orderBy(order)
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out, F.sum(value).over(w))
+    """Running sum per key with the RANGE frame, so rows with equal order share a value.
+
+    Values are first summed per (key, order value) with a map-side partial
+    aggregate; the ordered window then runs over one row per distinct order
+    value of a key (for dates, bounded by the calendar, not by the rows), and
+    the sums are joined back on (key, order). A key holding a large share of
+    all rows therefore never sorts its raw rows in one task.
+    """
+    # NULL order values sort last and form one peer group, as in SQL's default ascending order
+    w = (Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_value = (df.groupBy(key, order).agg(F.sum(value).alias("_s"))
+                   .withColumn(out, F.sum("_s").over(w))
+                   .select(F.col(key).alias("_k"), F.col(order).alias("_o"), out))
+    # null-safe equality: a NULL key or order value is its own group, as in the window
+    cond = F.col(key).eqNullSafe(F.col("_k")) & F.col(order).eqNullSafe(F.col("_o"))
+    return df.join(per_value, cond, "left").drop("_k", "_o")
 
 
 def neighbour_values(df: DataFrame, key: str, order: Sequence[str], col: str,
@@ -77,13 +94,21 @@ def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos",
     range partitioned on the full ordering, which spreads a hot leading value
     over many tasks; each partition is sorted locally and numbered by
     ``monotonically_increasing_id``; partition sizes (one row per partition)
-    give the offsets. Nothing passes through one task.
+    give the offsets. Nothing passes through one task. NULLs sort last in
+    every column, as in SQL's default ascending order.
+
+    The numbered rows are written once to the shared checkpoint folder: range
+    bounds come from a random sample, so two evaluations of the range shuffle
+    may split rows differently, and the sizes, the offsets and every self-join
+    on the position must all see the same split. Reading the written rows back
+    also saves repeating the range shuffle for each join.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+    order = [F.col(c).asc_nulls_last() for c in order]
+    ordered = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                            .withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -128,7 +153,10 @@ def rank_within(df: DataFrame, key: str, score: str, tie: str) -> DataFrame:
                     F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .withColumn("dense_rnk", F.row_number().over(w)))
     wt = Window.partitionBy(key, score).orderBy(tie)
-    ranked = df.join(distinct.drop("_c"), [key, score])
+    d = distinct.select(F.col(key).alias("_k"), F.col(score).alias("_sc"), "_higher", "dense_rnk")
+    # null-safe: rows with a NULL key or score are ranked too, as by a window
+    ranked = (df.join(d, F.col(key).eqNullSafe(F.col("_k")) & F.col(score).eqNullSafe(F.col("_sc")))
+                .drop("_k", "_sc"))
     return (ranked.withColumn("_in", F.row_number().over(wt))
                   .withColumn("rnk", (F.col("_higher") + 1).cast("int"))
                   .withColumn("dense_rnk", F.col("dense_rnk").cast("int"))
@@ -181,7 +209,7 @@ def with_neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequenc
                            *[F.col(c).alias(f"_n_{c}") for c in cols])
         out = out.join(other, "_pos", "left")
         out = out.select(*[c for c in out.columns if c not in {"_nk", *[f"_n_{c}" for c in cols]}],
-                         *[F.when(F.col("_nk") == F.col(key), F.col(f"_n_{c}")).alias(f"{prefix}{c}") for c in cols])
+                         *[F.when(F.col("_nk").eqNullSafe(F.col(key)), F.col(f"_n_{c}")).alias(f"{prefix}{c}") for c in cols])
     return out.drop("_pos")
 
 
@@ -202,10 +230,13 @@ def positional_sums(df: DataFrame, key: str, order: Sequence[str], value: str, b
         out = out.join(shifted, "_pos", "left")
 
     def part(d: int):
-        return F.when(F.col(f"_k{d}") == F.col(key), F.col(f"_x{d}"))
+        return F.when(F.col(f"_k{d}").eqNullSafe(F.col(key)), F.col(f"_x{d}"))
+
+    def frame_sum(parts):
+        # SUM skips NULLs and is NULL when the frame holds no value
+        vals = F.array_compact(F.array(F.col(value), *parts))
+        return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x))
 
-    trailing = F.aggregate(F.array_compact(F.array(F.col(value), *[part(d) for d in range(1, before + 1)])),
-                           F.lit(0.0), lambda acc, x: acc + x)
-    leading = F.aggregate(F.array_compact(F.array(F.col(value), *[part(-a) for a in range(1, after + 1)])),
-                          F.lit(0.0), lambda acc, x: acc + x)
+    trailing = frame_sum([part(d) for d in range(1, before + 1)])
+    leading = frame_sum([part(-a) for a in range(1, after + 1)])
     return out.select(*df.columns, trailing.alias("trailing"), leading.alias("leading"))

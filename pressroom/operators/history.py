@@ -83,13 +83,9 @@ def year_on_year(df: DataFrame, key: str, value: str, date_col: str,
     c = F.col(date_col)
     in_cur = (c > ts(start)) & (c < ts(end))
     in_prev = (c > ts(prev_start)) & (c < ts(prev_end))
-    sums = (df.filter(in_cur | in_prev)
-              .groupBy(key)
-              .agg(F.sum(F.when(in_cur, F.col(value)).otherwise(0.0)).alias("current"),
-                   F.sum(F.when(in_prev, F.col(value)).otherwise(0.0)).alias("previous")))
-    keys = df.select(key).distinct()
-    out = (keys.join(sums, key, "left")
-               .select(key, F.coalesce("current", F.lit(0.0)).alias("current"),
-                       F.coalesce("previous", F.lit(0.0)).alias("previous")))
+    # one aggregate over all rows keeps every key (NULL included) without a second scan and join
+    out = (df.groupBy(key)
+             .agg(F.coalesce(F.sum(F.when(in_cur, F.col(value))), F.lit(0.0)).alias("current"),
+                  F.coalesce(F.sum(F.when(in_prev, F.col(value))), F.lit(0.0)).alias("previous")))
     return out.withColumn("growth", F.when(F.col("previous") == 0, F.lit(0.0))
                           .otherwise((F.col("current") - F.col("previous")) / F.col("previous") * 100))

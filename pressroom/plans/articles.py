@@ -16,6 +16,7 @@ from pressroom.functions import text as TX
 from pressroom.functions.times import parse_mixed_time
 from pressroom.operators import analytics as A
 from pressroom.operators import dedup as D
+from pressroom.operators import joins as J
 from pressroom.operators import rules as R
 from pressroom.sources.tables import read_table, word_list
 
@@ -115,15 +116,15 @@ FROM articles WHERE content IS NOT NULL
 def attach_region_codes(spark: SparkSession, base: str) -> DataFrame:
     """Region code from the exact region name or abbreviation, else ``Undisclosed``.
 
-    The alias table has a fixed size (one name and one abbreviation per
-    region), so it is broadcast.
+    The alias table holds one name and one abbreviation per region; it is
+    broadcast after its row count is checked.
     """
     a = _articles(spark, base).select("row_key", "region_name")
     ra = read_table(spark, base, "region_aliases")
     aliases = (ra.select(F.col("name").alias("region_name"), "region_code")
                  .unionByName(ra.select(F.col("abbr").alias("region_name"), "region_code"))
                  .groupBy("region_name").agg(F.min("region_code").alias("region_code")))
-    return (a.join(F.broadcast(aliases), "region_name", "left")
+    return (a.join(J.broadcast_if_small(aliases), "region_name", "left")
              .select("row_key", "region_name",
                      F.coalesce("region_code", F.lit("Undisclosed")).alias("region_code")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators import graph as G
+from pressroom.operators import joins as J
 from pressroom.sources.tables import lineitem, read_table
 
 
@@ -37,7 +38,7 @@ FROM e LEFT JOIN supplier s ON s.s_suppkey = e.l_suppkey LEFT JOIN part p ON p.p
 def supplier_neighbours(spark: SparkSession, base: str, nation: str = "GERMANY") -> DataFrame:
     """Parts supplied by the suppliers of one nation, following supply edges outwards."""
     n = read_table(spark, base, "nation").filter(F.col("n_name") == nation).select(F.col("n_nationkey").alias("s_nationkey"))
-    start = (read_table(spark, base, "supplier").join(F.broadcast(n), "s_nationkey", "left_semi")
+    start = (read_table(spark, base, "supplier").join(J.broadcast_if_small(n), "s_nationkey", "left_semi")
              .select(F.col("s_suppkey").alias("l_suppkey")))
     e = lineitem(spark, base).select("l_suppkey", "l_partkey").distinct()
     reached = G.neighbours(start, e, "l_suppkey", "l_partkey")
@@ -56,14 +57,18 @@ WHERE n.n_name = 'GERMANY'
 
 
 def reachable_parts(spark: SparkSession, base: str, start_supplier: int = 1) -> DataFrame:
-    """Parts connected to one supplier through shared supply relations, with least hop counts."""
+    """Parts connected to one supplier through shared supply relations, with least hop counts.
+
+    A line item with a NULL supplier or part names no vertex and adds no edge.
+    """
     e = lineitem(spark, base).select("l_suppkey", "l_partkey")
     r = G.bipartite_reach(e, "l_suppkey", "l_partkey", start_supplier)
     return r.select(F.col("r").alias("p_partkey"), F.col("hops").cast("int").alias("hops"))
 
 
 REACHABLE_PARTS_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT l_suppkey AS s, l_partkey AS p FROM lineitem),
+WITH RECURSIVE e AS (SELECT DISTINCT l_suppkey AS s, l_partkey AS p FROM lineitem
+                     WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL),
 walk(kind, v, hops) AS (
   SELECT 's', 1::BIGINT, 0
   UNION

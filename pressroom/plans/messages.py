@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.times import parse_mixed_time
+from pressroom.operators import joins as J
 from pressroom.sources import messages as M
 from pressroom.sources.tables import read_table, word_list
 
@@ -164,13 +165,13 @@ def publisher_daily_counts(passed: DataFrame, articles: DataFrame, registered: D
     """Distinct notified posts per registered publisher and UTC+8 publish day.
 
     Notices are joined to the article store on the row key; the registry is
-    a fixed-size list, joined by a broadcast semi-join.
+    a list of names, joined by a broadcast semi-join once its size is checked.
     """
     ts, _ = parse_mixed_time(F.col("pub_time"))
     a = articles.select("row_key", "publisher", ts.alias("publish_ts"))
     reg = registered.select(F.col("entry").alias("publisher")).distinct()
     j = (passed.select("row_key").join(a, "row_key")
-               .join(F.broadcast(reg), "publisher", "left_semi")
+               .join(J.broadcast_if_small(reg), "publisher", "left_semi")
                .filter(F.col("publish_ts").isNotNull())
                .withColumn("day", F.to_date(F.from_utc_timestamp("publish_ts", "+08:00"))))
     return (j.groupBy("publisher", "day").agg(F.count_distinct("row_key").alias("n_posts"))
