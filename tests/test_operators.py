@@ -172,6 +172,17 @@ def test_shortest_paths_against_dijkstra(spark):
     assert got == {v: best.get(v, (None, None)) for v in verts}
 
 
+def test_shortest_paths_with_null_weights_and_ends(spark):
+    # 3 -> 4 has no weight, so 4 and 5 are listed but unreachable; a NULL end names no vertex
+    edges = [(1, 2, 1.0), (2, 3, 2.0), (1, 3, 3.0), (3, 4, None), (4, 5, 1.0), (6, None, 1.0)]
+    df = spark.createDataFrame(edges, "src long, dst long, weight double")
+    got = {r.vertex_id: (r.distance, r.hops) for r in G.shortest_paths(df, 1).collect()}
+    assert got == {1: (0.0, 0), 2: (1.0, 1), 3: (3.0, 1), 4: (None, None), 5: (None, None), 6: (None, None)}
+    neg = spark.createDataFrame([(1, 2, -1.0)], "src long, dst long, weight double")
+    with pytest.raises(ValueError):
+        G.shortest_paths(neg, 1)
+
+
 def test_exact_neighbours_against_numpy(spark):
     rng = np.random.default_rng(5)
     # made-up reader scores: a hot reader scores every item
