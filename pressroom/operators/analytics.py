@@ -142,9 +142,11 @@ def ntile_slice(df: DataFrame, order: Sequence[str], n: int = 5, keep: int = 1)
 def rank_within(df: DataFrame, key: str, score: str, tie: str) -> DataFrame:
     """RANK, DENSE_RANK and ROW_NUMBER of rows by descending ``score`` within ``key``.
 
-    Ranks come from an aggregate over distinct (key, score) values, so the only
-    window over raw rows is partitioned by (key, score); ``tie`` orders equal
-    scores for the row number.
+    Ranks come from an aggregate over distinct (key, score) values. The row
+    number (``tie`` orders equal scores) is the row's position in the total
+    order (key, score descending, tie) less the position of the key's first
+    row, so no window sorts the raw rows of one key in one task. NULL scores
+    come last, as in SQL's default.
     """
     distinct = df.groupBy(key, score).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(key).orderBy(F.col(score).desc())
@@ -152,16 +154,17 @@ def rank_within(df: DataFrame, key: str, score: str, tie: str) -> DataFrame:
                 .withColumn("_higher", F.coalesce(
                     F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .withColumn("dense_rnk", F.row_number().over(w)))
-    wt = Window.partitionBy(key, score).orderBy(tie)
     d = distinct.select(F.col(key).alias("_k"), F.col(score).alias("_sc"), "_higher", "dense_rnk")
+    pos = global_positions(df.withColumn("_neg", -F.col(score)), [key, "_neg", tie], out="_pos").drop("_neg")
+    first = pos.groupBy(key).agg(F.min("_pos").alias("_first")).withColumnRenamed(key, "_fk")
     # null-safe: rows with a NULL key or score are ranked too, as by a window
-    ranked = (df.join(d, F.col(key).eqNullSafe(F.col("_k")) & F.col(score).eqNullSafe(F.col("_sc")))
-                .drop("_k", "_sc"))
-    return (ranked.withColumn("_in", F.row_number().over(wt))
-                  .withColumn("rnk", (F.col("_higher") + 1).cast("int"))
+    ranked = (pos.join(d, F.col(key).eqNullSafe(F.col("_k")) & F.col(score).eqNullSafe(F.col("_sc")))
+                 .join(first, F.col(key).eqNullSafe(F.col("_fk")))
+                 .drop("_k", "_sc", "_fk"))
+    return (ranked.withColumn("rnk", (F.col("_higher") + 1).cast("int"))
                   .withColumn("dense_rnk", F.col("dense_rnk").cast("int"))
-                  .withColumn("row_num", (F.col("_higher") + F.col("_in")).cast("int"))
-                  .drop("_higher", "_in"))
+                  .withColumn("row_num", (F.col("_pos") - F.col("_first") + 1).cast("int"))
+                  .drop("_higher", "_pos", "_first"))
 
 
 def top_n_per_group(df: DataFrame, key: str | Sequence[str], order: Sequence[Column], n: int,
