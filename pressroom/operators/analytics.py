@@ -1,9 +1,11 @@
 """Grouping, window and top-k operators for warehouse tables.
 
-Every window here runs over data already reduced by an aggregate, or is
-partitioned by an entity key, so no operator sorts a whole table in one task.
-Global orderings use range partitioning plus per-partition offsets instead of
-an unpartitioned window.
+Windows here run over data already reduced by an aggregate (one row per key
+and month, day or distinct score), or carry a group limit that Spark applies
+before the shuffle. Orderings of raw rows (neighbours, moving sums, tiles, row
+numbers) use positions in a range-partitioned total order instead of a window
+partitioned by key, so a key holding a large share of all rows is spread over
+many tasks and no operator sorts a whole table in one task.
 """
 
 from __future__ import annotations
@@ -70,22 +72,6 @@ def running_sum_range(df: DataFrame, key: str, order: str, value: str,
     return df.join(per_value, cond, "left").drop("_k", "_o")
 
 
-def neighbour_values(df: DataFrame, key: str, order: Sequence[str], col: str,
-                     prev_name: str = "prev", next_name: str = "next") -> DataFrame:
-    """Value of ``col`` on the previous and next row of the same key."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return (df.withColumn(prev_name, F.lag(col, 1).over(w))
-              .withColumn(next_name, F.lead(col, 1).over(w)))
-
-
-def moving_sums(df: DataFrame, key: str, order: Sequence[str], value: str,
-                before: int = 2, after: int = 2) -> DataFrame:
-    """Trailing (``before`` rows and current) and leading (current and ``after`` rows) sums."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return (df.withColumn("trailing", F.sum(value).over(w.rowsBetween(-before, 0)))
-              .withColumn("leading", F.sum(value).over(w.rowsBetween(0, after))))
-
-
 def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos",
                      num_partitions: int | None = None) -> DataFrame:
     """1-based position of every row in a total order over ``order`` columns.
