@@ -45,6 +45,21 @@ def test_tiles_and_positions_with_a_hot_value(spark):
     assert first.count() == math.ceil(n / 5)
 
 
+def test_positions_agree_across_differently_pruned_self_joins(spark):
+    # NULLs in both order columns; each side of the join keeps other columns
+    rows = [(i, None if i % 11 == 0 else i % 13, None if i % 7 == 0 else float(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, k long, x double")
+    pos = A.global_positions(df, ["k", "x", "id"], num_partitions=9)
+    left = pos.select("pos", "id")
+    right = pos.select((F.col("pos") - 1).alias("pos"), F.col("x").alias("next_x"))
+    joined = left.join(right, "pos", "left")
+    assert joined.count() == len(rows)
+    got = sorted((r.pos, r.id) for r in pos.select("pos", "id").collect())
+    # NULLs last in every column, as SQL orders them
+    order = sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] is None, r[2] or 0.0, r[0]))
+    assert got == [(i + 1, r[0]) for i, r in enumerate(order)]
+
+
 def test_rank_within_ties(spark):
     df = spark.createDataFrame([(1, "b", 5.0), (2, "b", 5.0), (3, "b", 4.0), (4, "c", 1.0)],
                                "k long, g string, p double")
