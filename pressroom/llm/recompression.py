@@ -6,15 +6,23 @@ left and a right side, and a left symbol joins a right one that follows it. Name
 are hashes of what they stand for, so they are global: equal passages get equal
 symbols in every text, but for some at their borders.
 
-A window is ``width`` words in a row. From the symbols whose making depends on
-words of the window alone, its longest is its mark, so equal windows have equal
-marks wherever they stand. Spark counts the marks of all texts; only windows whose
-mark is in several texts can repeat. Those are then verified: their own names, made
-of the words with a second hash, are joined across texts, and each word that a
-window of an earlier text covers is removed. Windows are judged on the input.
-
-Marks and window names are aggregated before each shuffle and joined back, so a
-passage that a third of all texts share is never gathered in one task.
+A window is ``width`` words in a row. A word is removed if a window that covers it
+is also in a text with a smaller key. Windows are judged on the input.
+
+1. High symbols, of some twenty words, are named together with the words before
+   them that complete their windows. Where Spark finds such a name in a smaller
+   text, all windows that end in the symbol are verified to repeat at once. Long
+   repeats cost a few rows each in this way, however many texts share them.
+2. The windows left over stand at the borders of repeats. They can only repeat if
+   they hold a mark that several texts have: two neighbouring symbols of the first
+   round, whose name is the least among its neighbours'. Spark counts the marks.
+3. Windows with such a mark are named one by one and joined across texts. A window
+   with the same word twice in a row is always among them, because runs can hide
+   marks. The text with the smallest key still has all its windows in this step,
+   so no repeat is missed.
+
+Names are aggregated before each shuffle and joined back, so a passage that a
+third of all texts share is never gathered in one task. Names have 64 bits.
 
 Null texts, and texts of fewer than ``width`` words, lose nothing. Rows that
 repeat a key are judged as one text, and each gets its own result. Rows with a
@@ -33,192 +41,207 @@ from pyspark.sql import functions as F
 from pressroom.llm.words import U64, Words, mix, per_piece, split_words
 from pressroom.session import ship_package
 
-ROUNDS = 2
-
-
-class Symbols:
-    """Symbols over consecutive words: name, word borders, and the words that decided them."""
-
-    def __init__(self, names: np.ndarray, texts: np.ndarray):
-        self.names, self.texts = names, texts
-        self.start = np.arange(len(names))
-        self.end = self.start + 1
-        self.low, self.high = self.start, self.end
-
-    def _joined(self, head: np.ndarray, last: np.ndarray, names: np.ndarray, low: np.ndarray,
-                high: np.ndarray) -> Symbols:
-        made = object.__new__(Symbols)
-        made.names, made.texts = names, self.texts[head]
-        made.start, made.end, made.low, made.high = self.start[head], self.end[last], low, high
-        return made
-
-    def _around(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether a symbol follows in the same text, and the deciding words of both neighbours."""
-        n = len(self.names)
-        follows = np.zeros(n + 1, bool)
-        follows[1:n] = self.texts[1:] == self.texts[:-1]
-        before, after = self.start - 1, self.end + 1  # at the edge of a text: a word outside it
-        before[1:] = np.where(follows[1:n], self.low[:-1], before[1:])
-        after[:-1] = np.where(follows[1:n], self.high[1:], after[:-1])
-        return follows, before, after
-
-    def runs(self) -> Symbols:
-        """Name each run of one symbol; what stands on both sides decides where it ends."""
-        follows, before, after = self._around()
-        n = len(self.names)
-        same = np.zeros(n + 1, bool)
-        same[1:n] = follows[1:n] & (self.names[1:] == self.names[:-1])
-        head, last = np.flatnonzero(~same[:n]), np.flatnonzero(~same[1:])
-        times = last - head
-        names = self.names[head]
+#: Rounds that make the high symbols. Each shortens a text by about a quarter.
+ROUNDS = 10
+#: Neighbours among which a mark is the least. A window of 13 words holds as many for certain.
+MARKS = 4
+GOLDEN = U64(0x9E3779B97F4A7C15)
+
+
+def recompress(names: np.ndarray, starts: np.ndarray, texts: np.ndarray, salt: int
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One round over symbols given by name, first word and text."""
+    n = len(names)
+    same = np.zeros(n + 1, bool)  # a symbol continues the run of the one before it
+    same[1:n] = (names[1:] == names[:-1]) & (texts[1:] == texts[:-1])
+    if same.any():
+        head = np.flatnonzero(~same[:n])
+        times = np.diff(np.append(head, n)) - 1
+        names, starts, texts = names[head], starts[head], texts[head]
         long = np.flatnonzero(times)
-        names[long] = mix(names[long] + times[long].astype(U64) * U64(0x9E3779B97F4A7C15))
-        return self._joined(head, last, names, before[head], after[last])
-
-    def pairs(self, salt: int) -> Symbols:
-        """Join each left symbol with a right one after it."""
-        follows, before, after = self._around()
-        n = len(self.names)
-        left = (mix(self.names + U64(salt)) & U64(1)).astype(bool)
-        opens = np.zeros(n + 1, bool)
-        opens[:n - 1] = left[:-1] & ~left[1:] & follows[1:n]
-        closes = np.append(False, opens[:n])
-        head = np.flatnonzero(~closes[:n])
-        last = head + opens[head]
-        names = self.names[head]
-        two = np.flatnonzero(last > head)
-        names[two] = mix(names[two] * U64(3) + self.names[last[two]])
-        # a pair is decided by its parts, a lone symbol also by the neighbour it could have joined
-        low = np.where(opens[head] | left[head], self.low[head], before[head])
-        high = np.where(opens[head] | ~left[head], self.high[last], after[head])
-        return self._joined(head, last, names, low, high)
-
-
-def _least(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least key in each range ``a:b``; the largest value for an empty range."""
-    made = np.full(len(a), ~U64(0))
-    sizes = b - a
-    step, row = 1, keys
-    while True:
-        these = np.flatnonzero((sizes >= step) & (sizes < 2 * step))
-        made[these] = np.minimum(row[a[these]], row[b[these] - step])
-        if not (sizes >= 2 * step).any():
-            return made
-        row = np.minimum(row[:-step], row[step:])
-        step *= 2
-
-
-def window_marks(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of every window, and the window's mark."""
-    counts = np.diff(words.first)
-    windows = np.maximum(counts - width + 1, 0)
-    at = np.repeat(words.first[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    if not len(at):
-        return at, np.zeros(0, U64)
-    levels = [Symbols(words.names, words.texts())]
-    with np.errstate(over="ignore"):
-        for k in range(ROUNDS):
-            levels.append(levels[-1].runs().pairs(k + 1))
-    marks = np.full(len(at), ~U64(0))
-    for level in reversed(levels):
-        # longer symbols come first; the rest of the name decides among equals
-        rank = (U64(15) - np.minimum(level.end - level.start, 15).astype(U64)) << U64(60)
-        keys = rank | (mix(level.names) >> U64(4))
-        missing = np.flatnonzero(marks == ~U64(0))
-        if not len(missing):
-            break
-        a = np.searchsorted(level.low, at[missing])
-        b = np.searchsorted(level.high, at[missing] + width, "right")
-        marks[missing] = _least(keys, a, np.maximum(a, b))
-    return at, marks
-
-
-def window_names(words: Words, at: np.ndarray, width: int) -> np.ndarray:
-    """A name for each whole window, from the words' names at the places ``at``."""
+        names[long] = mix(names[long] + times[long].astype(U64) * GOLDEN)
+        n = len(names)
+    left = ((names * (GOLDEN + U64(2 * salt))) >> U64(63)).astype(bool)
+    joins = np.zeros(n + 1, bool)  # a symbol is the right one of a pair
+    joins[1:n] = left[:-1] & ~left[1:] & (texts[1:] == texts[:-1])
+    head = np.flatnonzero(~joins[:n])
+    made = names[head]
+    two = np.flatnonzero(joins[head + 1])
+    made[two] = mix(made[two] * U64(3) + names[head[two] + 1])
+    return made, starts[head], texts[head]
+
+
+def chain(names: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """A name for the ``width`` words from each place."""
     made = np.zeros(len(at), U64)
-    with np.errstate(over="ignore"):
-        for k in range(width):
-            made = made * U64(0x9FB21C651E98DF25) + words.names[at + k]
-            made ^= made >> U64(29)
+    for k in range(width):
+        made = (made ^ (made >> U64(29))) * U64(0x9FB21C651E98DF25) + names[at + k]
     return mix(made)
 
 
-def _cover(words: Words, at: np.ndarray, width: int) -> np.ndarray:
-    """Which words the windows at ``at`` cover."""
-    change = np.zeros(len(words.names) + 1, np.int32)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + width, -1)
-    return np.cumsum(change[:-1]) > 0
-
-
-def _longs(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+class Passages:
+    """The words of a batch with their high symbols and the marks of the first round."""
+
+    def __init__(self, batch: pa.RecordBatch, width: int):
+        self.width = width
+        self.words: Words = split_words(batch.column("text"))
+        self.n = len(self.words.names)
+        self.texts = self.words.texts()
+        with np.errstate(over="ignore"):
+            self.first_round = recompress(self.words.names, np.arange(self.n), self.texts, 1)
+            symbols = self.first_round
+            for k in range(2, ROUNDS + 1):
+                symbols = recompress(*symbols, k)
+            names, self.starts, self.owner = symbols
+            before = self.starts - (width - 1)
+            inner = np.flatnonzero(before >= self.words.first[self.owner])
+            self.high = mix(names + U64(1))
+            self.high[inner] = mix(names[inner] * U64(5) + chain(self.words.names, before[inner], width - 1))
+            outer = np.flatnonzero(before < self.words.first[self.owner])
+            lead = np.zeros(len(outer), U64)  # near the start of a text: the words that there are
+            for k in range(1, width):
+                place = self.starts[outer] - k
+                there = place >= self.words.first[self.owner[outer]]
+                lead[there] = mix(lead[there] * U64(7) + self.words.names[place[there]])
+            self.high[outer] = mix(self.high[outer] + lead)
+        self.ends = np.append(self.starts[1:], self.n)
+
+    def windowed(self) -> np.ndarray:
+        """Which high symbols have a window that ends in them."""
+        return self.ends - self.words.first[self.owner] >= self.width
+
+    def settled(self, known: np.ndarray) -> np.ndarray:
+        """Which words lie in known high symbols."""
+        return np.repeat(known, self.ends - self.starts)
+
+    def covered(self, known: np.ndarray) -> np.ndarray:
+        """Which words the windows that end in known high symbols cover."""
+        these = known & self.windowed()
+        change = np.zeros(self.n + 1, np.int32)
+        np.add.at(change, np.maximum(self.starts[these] - self.width + 1, self.words.first[self.owner[these]]), 1)
+        np.add.at(change, self.ends[these], -1)
+        return np.cumsum(change[:-1]) > 0
+
+    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Name, first word and last word of each mark."""
+        names, starts, texts = self.first_round
+        ends = np.append(starts[1:], self.n)
+        with np.errstate(over="ignore"):
+            pairs = mix(names[:-1] * U64(9) + names[1:])
+        group = texts[:-1]
+        pairs_in = texts[1:] == group
+        n = len(pairs)
+        if n < MARKS:
+            chosen = pairs_in
+        else:
+            least = pairs[:n - MARKS + 1]
+            for k in range(1, MARKS):
+                least = np.minimum(least, pairs[k:n - MARKS + 1 + k])
+            whole = pairs_in[MARKS - 1:] & (group[MARKS - 1:] == group[:n - MARKS + 1])
+            chosen = np.zeros(n, bool)
+            for k in range(MARKS):
+                chosen[k:n - MARKS + 1 + k] |= whole & (pairs[k:n - MARKS + 1 + k] == least)
+        at = np.flatnonzero(chosen)
+        return pairs[at], starts[at], ends[at + 1] - 1
+
+    def window_starts(self) -> np.ndarray:
+        """The first word of each window."""
+        place = np.arange(self.n)
+        return place[place + self.width <= self.words.first[self.texts + 1]]
+
+
+def _some(flags: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether any flag is set in each range ``a:b``."""
+    sums = np.append(0, np.cumsum(flags))
+    return sums[np.minimum(b, len(flags))] > sums[a]
+
+
+def _rows(batch: pa.RecordBatch, texts: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
+    """Rows of key and value, each pair once."""
+    with np.errstate(over="ignore"):
+        once = np.unique(values + texts.astype(U64) * GOLDEN, return_index=True)[1]
+    once.sort()
+    return pa.RecordBatch.from_arrays(
+        [batch.column("key").take(pa.array(texts[once])), pa.array(values[once].view(np.int64))], ["key", name])
 
 
-def _sets(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of every entry of a list column."""
+def _known(batch: pa.RecordBatch, column: str, texts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are in their text's own list in ``column``."""
     lists = batch.column(column)
-    return lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(zero_copy_only=False).view(U64)
-
-
-def _marked(rows: np.ndarray, values: np.ndarray, set_rows: np.ndarray, set_values: np.ndarray) -> np.ndarray:
-    """Which (row, value) pairs are among the pairs of the sets."""
+    have = lists.flatten().to_numpy(zero_copy_only=False).view(U64)
+    if not len(have):
+        return np.zeros(len(values), bool)
+    owners = np.asarray(lists.value_parent_indices())
+    candidates = np.flatnonzero(np.isin(texts, np.unique(owners)))
+    found = np.zeros(len(values), bool)
     with np.errstate(over="ignore"):
-        return np.isin(mix(values) + rows.astype(U64), mix(set_values) + set_rows.astype(U64))
+        found[candidates] = np.isin(values[candidates] + texts[candidates].astype(U64) * GOLDEN,
+                                    have + owners.astype(U64) * GOLDEN)
+    return found
 
 
-def shared_windows(docs: DataFrame, width: int) -> DataFrame:
-    """``(key, windows)``: names of each text's windows that a text with a smaller key has too."""
-    kind = docs.schema["key"].dataType.simpleString()
-
-    def marks(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(batch.column("text"))
-        at, found = window_marks(words, width)
-        text = np.searchsorted(words.first, at, "right") - 1
-        new = np.ones(len(at), bool)
-        new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
-        return pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text[new])), _longs(found[new])],
-                                          ["key", "mark"])
-
-    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(batch.column("text"))
-        at, found = window_marks(words, width)
-        text = np.searchsorted(words.first, at, "right") - 1
-        keep = _marked(text, found, *_sets(batch, "marks"))
-        names = window_names(split_words(batch.column("text"), seed=7), at[keep], width)
-        return pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text[keep])), _longs(names)],
-                                          ["key", "window"])
-
-    marked = per_piece(docs, marks, f"key {kind}, mark long")
-    spread = marked.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
-    owned = marked.join(spread.select("mark"), "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
-    found = per_piece(docs.join(owned, "key"), windows, f"key {kind}, window long")
-    firsts = found.groupBy("window").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
-    later = found.join(firsts.select("window", "a"), "window").filter("key > a")
-    return later.groupBy("key").agg(F.collect_set("window").alias("windows"))
+def _later(found: DataFrame, name: str) -> DataFrame:
+    """For each key, the names that a smaller key has too."""
+    firsts = (found.groupBy(name).agg(F.min("key").alias("a"), F.max("key").alias("b"))
+                   .filter("a < b").select(name, "a"))
+    return found.join(firsts, name).filter("key > a").groupBy("key").agg(F.collect_set(name).alias(name + "s"))
 
 
 def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 13) -> DataFrame:
-    """One row per text: ``key``, n_words, n_removed, the ``kept`` words joined by spaces, and their SHA-256."""
+    """One row per text: ``key``, n_words, n_removed, the ``kept`` words joined by spaces, and their SHA-256.
+
+    ``width`` is 13 or more; shorter windows do not hold a mark for certain.
+    """
+    if width < 13:
+        raise ValueError("width must be 13 or more")
     ship_package()
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = docs.schema["key"].dataType.simpleString()
 
+    def high(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = Passages(batch, width)
+        full = own.windowed()
+        return _rows(batch, own.owner[full], own.high[full], "high")
+
+    def marks(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = Passages(batch, width)
+        open_words = ~own.settled(_known(batch, "highs", own.owner, own.high))
+        names, first, last = own.marks()
+        useful = _some(open_words, last, np.minimum(first + width, own.words.first[own.texts[first] + 1]))
+        return _rows(batch, own.texts[first[useful]], names[useful], "mark")
+
+    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own = Passages(batch, width)
+        at = own.window_starts()
+        at = at[~own.settled(_known(batch, "highs", own.owner, own.high))[at + width - 1]]
+        names, first, last = own.marks()
+        shared = _known(batch, "marks", own.texts[first], names)
+        ends = np.full(own.n + 1, own.n + width)  # the nearest end of a shared mark that begins at a word or later
+        np.minimum.at(ends, first[shared], last[shared])
+        ends = np.minimum.accumulate(ends[::-1])[::-1]
+        twice = np.zeros(own.n, bool)
+        twice[1:] = own.words.names[1:] == own.words.names[:-1]
+        at = at[(ends[at] < at + width) | _some(twice, at + 1, at + width)]
+        with np.errstate(over="ignore"):
+            return _rows(batch, own.texts[at], chain(own.words.names, at, width), "window")
+
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_words(batch.column("text"))
-        gone = np.zeros(len(words.names), bool)
-        set_rows, set_values = _sets(batch, "windows")
-        if len(set_rows):
-            counts = np.diff(words.first)
-            windows = np.where(np.isin(np.arange(batch.num_rows), set_rows), np.maximum(counts - width + 1, 0), 0)
-            at = np.repeat(words.first[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-            names = window_names(split_words(batch.column("text"), seed=7), at, width)
-            text_of = np.repeat(np.arange(batch.num_rows), windows)
-            gone = _cover(words, at[_marked(text_of, names, set_rows, set_values)], width)
-        kept, removed = [], np.append(0, np.cumsum(gone))[words.first]
-        data = words.data.tobytes()
-        stay = ~gone
-        starts, ends = words.starts[stay].tolist(), words.ends[stay].tolist()
+        own, words = Passages(batch, width), None
+        words = own.words
+        gone = own.covered(_known(batch, "highs", own.owner, own.high))
+        at = own.window_starts()
+        has = np.zeros(batch.num_rows, bool)
+        has[np.asarray(batch.column("windows").value_parent_indices())] = True
+        at = at[has[own.texts[at]]]
+        with np.errstate(over="ignore"):
+            at = at[_known(batch, "windows", own.texts[at], chain(words.names, at, width))]
+        change = np.zeros(own.n + 1, np.int32)
+        change[at] += 1
+        change[at + width] -= 1
+        gone |= np.cumsum(change[:-1]) > 0
+        removed = np.append(0, np.cumsum(gone))[words.first]
+        data, kept = words.data.tobytes(), []
+        starts, ends = words.starts[~gone].tolist(), words.ends[~gone].tolist()
         first = (words.first - removed).tolist()
         for a, b in zip(first, first[1:], strict=False):
             kept.append(b" ".join([data[i:j] for i, j in zip(starts[a:b], ends[a:b], strict=True)]))
@@ -227,6 +250,11 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
              pa.array(kept, pa.binary()).cast(pa.string()), pa.array([hashlib.sha256(x).hexdigest() for x in kept])],
             ["key", "n_words", "n_removed", "kept", "kept_sha256"])
 
-    judged = docs.join(shared_windows(docs, width), "key", "left")
+    judged = docs.join(_later(per_piece(docs, high, f"key {kind}, high long"), "high"), "key", "left")
+    marked = per_piece(judged, marks, f"key {kind}, mark long")
+    shared = marked.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
+    owned = marked.join(shared.select("mark"), "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    named = per_piece(judged.join(owned, "key", "left"), windows, f"key {kind}, window long")
+    judged = judged.join(_later(named, "window"), "key", "left")
     return per_piece(judged, rows, f"key {kind}, n_words long, n_removed long, kept string, kept_sha256 string"
                      ).withColumnRenamed("key", key)
