@@ -13,13 +13,12 @@ is also in a text with a smaller key. Windows are judged on the input.
    them that complete their windows. Where Spark finds such a name in a smaller
    text, all windows that end in the symbol are verified to repeat at once. Long
    repeats cost a few rows each in this way, however many texts share them.
-2. The windows left over stand at the borders of repeats. They can only repeat if
-   they hold a mark that several texts have: two neighbouring symbols of the first
-   round, whose name is the least among its neighbours'. Spark counts the marks.
-3. Windows with such a mark are named one by one and joined across texts. A window
-   with the same word twice in a row is always among them, because runs can hide
-   marks. The text with the smallest key still has all its windows in this step,
-   so no repeat is missed.
+2. The windows left over stand at the borders of repeats. A window's mark is the
+   symbol of five words in it whose name is the least; equal windows have equal
+   marks wherever they stand. Spark counts the marks: a window can only repeat if
+   several texts have its mark.
+3. Those windows are named one by one and joined across texts. The text with the
+   smallest key still has all its windows in this step, so no repeat is missed.
 
 Names are aggregated before each shuffle and joined back, so a passage that a
 third of all texts share is never gathered in one task. Names have 64 bits.
@@ -38,13 +37,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.llm.words import U64, Words, mix, per_piece, split_words
+from pressroom.llm.words import U64, Words, join_words, mix, per_piece, split_words
 from pressroom.session import ship_package
 
 #: Rounds that make the high symbols. Each shortens a text by about a quarter.
 ROUNDS = 10
-#: Neighbours among which a mark is the least. A window of 13 words holds as many for certain.
-MARKS = 4
+#: Words of a mark.
+MARK = 5
 GOLDEN = U64(0x9E3779B97F4A7C15)
 
 
@@ -71,113 +70,88 @@ def recompress(names: np.ndarray, starts: np.ndarray, texts: np.ndarray, salt: i
     return made, starts[head], texts[head]
 
 
-def chain(names: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """A name for the ``width`` words from each place."""
-    made = np.zeros(len(at), U64)
-    for k in range(width):
-        made = (made ^ (made >> U64(29))) * U64(0x9FB21C651E98DF25) + names[at + k]
-    return mix(made)
+def grams(names: np.ndarray, width: int) -> np.ndarray:
+    """A name for the ``width`` words from each place that has as many."""
+    made, size = names, 1
+    while size < width:  # two shorter ones, which may overlap, name a longer one
+        step = min(size, width - size)
+        if len(made) <= step:
+            return made[:0]
+        made = mix(made[:-step] * U64(3) + made[step:])
+        size += step
+    return made
 
 
-class Passages:
-    """The words of a batch with their high symbols and the marks of the first round."""
+class HighSymbols:
+    """The high symbols of some texts: name with the words before, borders and text."""
 
-    def __init__(self, batch: pa.RecordBatch, width: int):
-        self.width = width
-        self.words: Words = split_words(batch.column("text"))
-        self.n = len(self.words.names)
-        self.texts = self.words.texts()
+    def __init__(self, words: Words, chosen: np.ndarray, width: int):
+        texts = words.texts()
+        places = np.flatnonzero(chosen[texts])
+        symbols = words.names[places], places, texts[places]
         with np.errstate(over="ignore"):
-            self.first_round = recompress(self.words.names, np.arange(self.n), self.texts, 1)
-            symbols = self.first_round
-            for k in range(2, ROUNDS + 1):
+            for k in range(1, ROUNDS + 1):
                 symbols = recompress(*symbols, k)
-            names, self.starts, self.owner = symbols
-            before = self.starts - (width - 1)
-            inner = np.flatnonzero(before >= self.words.first[self.owner])
-            self.high = mix(names + U64(1))
-            self.high[inner] = mix(names[inner] * U64(5) + chain(self.words.names, before[inner], width - 1))
-            outer = np.flatnonzero(before < self.words.first[self.owner])
-            lead = np.zeros(len(outer), U64)  # near the start of a text: the words that there are
+            names, self.starts, self.texts = symbols
+            begin, end = words.first[self.texts], words.first[self.texts + 1]
+            self.ends = np.minimum(np.append(self.starts[1:], len(words.names)), end)
+            self.reach = np.maximum(self.starts - width + 1, begin)
+            lead = self.starts - self.reach
             for k in range(1, width):
-                place = self.starts[outer] - k
-                there = place >= self.words.first[self.owner[outer]]
-                lead[there] = mix(lead[there] * U64(7) + self.words.names[place[there]])
-            self.high[outer] = mix(self.high[outer] + lead)
-        self.ends = np.append(self.starts[1:], self.n)
-
-    def windowed(self) -> np.ndarray:
-        """Which high symbols have a window that ends in them."""
-        return self.ends - self.words.first[self.owner] >= self.width
-
-    def settled(self, known: np.ndarray) -> np.ndarray:
-        """Which words lie in known high symbols."""
-        return np.repeat(known, self.ends - self.starts)
-
-    def covered(self, known: np.ndarray) -> np.ndarray:
-        """Which words the windows that end in known high symbols cover."""
-        these = known & self.windowed()
-        change = np.zeros(self.n + 1, np.int32)
-        np.add.at(change, np.maximum(self.starts[these] - self.width + 1, self.words.first[self.owner[these]]), 1)
-        np.add.at(change, self.ends[these], -1)
-        return np.cumsum(change[:-1]) > 0
-
-    def marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Name, first word and last word of each mark."""
-        names, starts, texts = self.first_round
-        ends = np.append(starts[1:], self.n)
-        with np.errstate(over="ignore"):
-            pairs = mix(names[:-1] * U64(9) + names[1:])
-        group = texts[:-1]
-        pairs_in = texts[1:] == group
-        n = len(pairs)
-        if n < MARKS:
-            chosen = pairs_in
-        else:
-            least = pairs[:n - MARKS + 1]
-            for k in range(1, MARKS):
-                least = np.minimum(least, pairs[k:n - MARKS + 1 + k])
-            whole = pairs_in[MARKS - 1:] & (group[MARKS - 1:] == group[:n - MARKS + 1])
-            chosen = np.zeros(n, bool)
-            for k in range(MARKS):
-                chosen[k:n - MARKS + 1 + k] |= whole & (pairs[k:n - MARKS + 1 + k] == least)
-        at = np.flatnonzero(chosen)
-        return pairs[at], starts[at], ends[at + 1] - 1
-
-    def window_starts(self) -> np.ndarray:
-        """The first word of each window."""
-        place = np.arange(self.n)
-        return place[place + self.width <= self.words.first[self.texts + 1]]
-
-
-def _some(flags: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether any flag is set in each range ``a:b``."""
-    sums = np.append(0, np.cumsum(flags))
-    return sums[np.minimum(b, len(flags))] > sums[a]
+                there = np.flatnonzero(lead >= k)
+                names[there] = mix(names[there] * U64(5) + words.names[self.starts[there] - k])
+        self.names = names
+        self.full = self.ends - begin >= width  # a window ends in it
+
+
+def _fill(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of n places lie in any of the ranges."""
+    change = np.zeros(n + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def _rows(batch: pa.RecordBatch, texts: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
-    """Rows of key and value, each pair once."""
-    with np.errstate(over="ignore"):
-        once = np.unique(values + texts.astype(U64) * GOLDEN, return_index=True)[1]
-    once.sort()
     return pa.RecordBatch.from_arrays(
-        [batch.column("key").take(pa.array(texts[once])), pa.array(values[once].view(np.int64))], ["key", name])
+        [batch.column("key").take(pa.array(texts)), pa.array(values.view(np.int64))], ["key", name])
+
+
+def _has(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """Which rows have a list in ``column``."""
+    return np.asarray(batch.column(column).is_valid())
 
 
 def _known(batch: pa.RecordBatch, column: str, texts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values are in their text's own list in ``column``."""
     lists = batch.column(column)
     have = lists.flatten().to_numpy(zero_copy_only=False).view(U64)
-    if not len(have):
-        return np.zeros(len(values), bool)
-    owners = np.asarray(lists.value_parent_indices())
-    candidates = np.flatnonzero(np.isin(texts, np.unique(owners)))
-    found = np.zeros(len(values), bool)
+    owners = np.asarray(lists.value_parent_indices()).astype(U64)
     with np.errstate(over="ignore"):
-        found[candidates] = np.isin(values[candidates] + texts[candidates].astype(U64) * GOLDEN,
-                                    have + owners.astype(U64) * GOLDEN)
-    return found
+        return np.isin(values + texts.astype(U64) * GOLDEN, have + owners * GOLDEN)
+
+
+def _open_windows(batch: pa.RecordBatch, words: Words, width: int) -> np.ndarray:
+    """The first words of the windows that known high symbols leave over."""
+    high = HighSymbols(words, _has(batch, "highs"), width)
+    known = _known(batch, "highs", high.texts, high.names)
+    settled = _fill(len(words.names), high.starts[known], high.ends[known])
+    counts = np.maximum(np.diff(words.first) - width + 1, 0)
+    at = np.repeat(words.first[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return at[~settled[at + width - 1]]
+
+
+def _marks(words: Words, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The names of all symbols of MARK words, and the place of the mark of each window."""
+    with np.errstate(over="ignore"):
+        names = grams(words.names, MARK)
+    least, where = names[at], np.zeros(len(at), np.int64)
+    for k in range(1, width - MARK + 1):
+        value = names[at + k]
+        less = value < least
+        least = np.where(less, value, least)
+        where[less] = k
+    return names, at + where
 
 
 def _later(found: DataFrame, name: str) -> DataFrame:
@@ -188,73 +162,61 @@ def _later(found: DataFrame, name: str) -> DataFrame:
 
 
 def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 13) -> DataFrame:
-    """One row per text: ``key``, n_words, n_removed, the ``kept`` words joined by spaces, and their SHA-256.
-
-    ``width`` is 13 or more; shorter windows do not hold a mark for certain.
-    """
-    if width < 13:
-        raise ValueError("width must be 13 or more")
+    """One row per text: ``key``, n_words, n_removed, the ``kept`` words joined by spaces, and their SHA-256."""
+    if width < MARK:
+        raise ValueError(f"width must be {MARK} or more")
     ship_package()
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = docs.schema["key"].dataType.simpleString()
 
-    def high(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = Passages(batch, width)
-        full = own.windowed()
-        return _rows(batch, own.owner[full], own.high[full], "high")
+    def highs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        high = HighSymbols(split_words(batch.column("text")), np.ones(batch.num_rows, bool), width)
+        return _rows(batch, high.texts[high.full], high.names[high.full], "high")
 
     def marks(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = Passages(batch, width)
-        open_words = ~own.settled(_known(batch, "highs", own.owner, own.high))
-        names, first, last = own.marks()
-        useful = _some(open_words, last, np.minimum(first + width, own.words.first[own.texts[first] + 1]))
-        return _rows(batch, own.texts[first[useful]], names[useful], "mark")
+        words = split_words(batch.column("text"))
+        names, places = _marks(words, _open_windows(batch, words, width), width)
+        places = places[np.append(True, places[1:] != places[:-1])[:len(places)]]
+        return _rows(batch, words.texts()[places], names[places], "mark")
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = Passages(batch, width)
-        at = own.window_starts()
-        at = at[~own.settled(_known(batch, "highs", own.owner, own.high))[at + width - 1]]
-        names, first, last = own.marks()
-        shared = _known(batch, "marks", own.texts[first], names)
-        ends = np.full(own.n + 1, own.n + width)  # the nearest end of a shared mark that begins at a word or later
-        np.minimum.at(ends, first[shared], last[shared])
-        ends = np.minimum.accumulate(ends[::-1])[::-1]
-        twice = np.zeros(own.n, bool)
-        twice[1:] = own.words.names[1:] == own.words.names[:-1]
-        at = at[(ends[at] < at + width) | _some(twice, at + 1, at + width)]
+        words = split_words(batch.column("text"))
+        at, texts = _open_windows(batch, words, width), words.texts()
+        names, places = _marks(words, at, width)
+        once = np.unique(places)
+        shared = np.zeros(len(words.names) + 1, bool)
+        shared[once[_known(batch, "marks", texts[once], names[once])]] = True
+        at = at[shared[places]]
         with np.errstate(over="ignore"):
-            return _rows(batch, own.texts[at], chain(own.words.names, at, width), "window")
+            return _rows(batch, texts[at], grams(words.names, width)[at], "window")
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own, words = Passages(batch, width), None
-        words = own.words
-        gone = own.covered(_known(batch, "highs", own.owner, own.high))
-        at = own.window_starts()
-        has = np.zeros(batch.num_rows, bool)
-        has[np.asarray(batch.column("windows").value_parent_indices())] = True
-        at = at[has[own.texts[at]]]
-        with np.errstate(over="ignore"):
-            at = at[_known(batch, "windows", own.texts[at], chain(words.names, at, width))]
-        change = np.zeros(own.n + 1, np.int32)
-        change[at] += 1
-        change[at + width] -= 1
-        gone |= np.cumsum(change[:-1]) > 0
+        words = split_words(batch.column("text"))
+        n, texts = len(words.names), words.texts()
+        high = HighSymbols(words, _has(batch, "highs"), width)
+        known = high.full & _known(batch, "highs", high.texts, high.names)
+        gone = _fill(n, high.reach[known], high.ends[known])
+        at = np.flatnonzero(_has(batch, "windows")[texts])
+        at = at[at + width <= words.first[texts[at] + 1]]
+        if len(at):
+            with np.errstate(over="ignore"):
+                at = at[_known(batch, "windows", texts[at], grams(words.names, width)[at])]
+            gone |= _fill(n, at, at + width)
         removed = np.append(0, np.cumsum(gone))[words.first]
-        data, kept = words.data.tobytes(), []
-        starts, ends = words.starts[~gone].tolist(), words.ends[~gone].tolist()
-        first = (words.first - removed).tolist()
-        for a, b in zip(first, first[1:], strict=False):
-            kept.append(b" ".join([data[i:j] for i, j in zip(starts[a:b], ends[a:b], strict=True)]))
+        joined, place = join_words(words, ~gone)
+        first = words.first - removed
+        starts, ends = place[words.starts[~gone]], place[words.ends[~gone]]
+        kept = [joined[starts[a]:ends[b - 1]] if b > a else b"" for a, b in zip(first, first[1:], strict=False)]
         return pa.RecordBatch.from_arrays(
             [batch.column("key"), pa.array(np.diff(words.first), pa.int64()), pa.array(np.diff(removed), pa.int64()),
              pa.array(kept, pa.binary()).cast(pa.string()), pa.array([hashlib.sha256(x).hexdigest() for x in kept])],
             ["key", "n_words", "n_removed", "kept", "kept_sha256"])
 
-    judged = docs.join(_later(per_piece(docs, high, f"key {kind}, high long"), "high"), "key", "left")
+    judged = docs.join(_later(per_piece(docs, highs, f"key {kind}, high long"), "high"), "key", "left")
     marked = per_piece(judged, marks, f"key {kind}, mark long")
     shared = marked.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
     owned = marked.join(shared.select("mark"), "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
-    named = per_piece(judged.join(owned, "key", "left"), windows, f"key {kind}, window long")
+    named = per_piece(judged.join(owned, "key"), windows, f"key {kind}, window long")
     judged = judged.join(_later(named, "window"), "key", "left")
     return per_piece(judged, rows, f"key {kind}, n_words long, n_removed long, kept string, kept_sha256 string"
                      ).withColumnRenamed("key", key)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.llm.components import components
-from pressroom.llm.words import U64, per_piece, split_words
+from pressroom.llm.words import U64, join_words, per_piece, split_words
 from pressroom.session import cut_lineage, ship_package
 
 #: Fingerprints in one BK-tree at most, but for chance.
@@ -61,17 +61,7 @@ def bit_majorities(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def shingle_hashes(texts: pa.Array, width: int, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     """XXH64 of every shingle of ``width`` lower-cased words, and where each text's begin."""
     words = split_words(texts, lower=True)
-    kept = np.zeros(len(words.data) + 1, np.int8)  # bytes of words and one separator after each word
-    kept[words.starts] += 1
-    kept[words.ends] -= 1
-    inside = np.cumsum(kept[:-1]) > 0
-    after = words.ends[words.ends < len(words.data)]
-    data = words.data.copy()
-    free = after[~inside[after]]
-    data[free] = 32
-    inside[free] = True
-    place = np.append(0, np.cumsum(inside))
-    joined = data[inside].tobytes()
+    joined, place = join_words(words)
     counts = np.diff(words.first)
     shingles = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     first = np.append(0, np.cumsum(shingles))

@@ -101,6 +101,25 @@ def split_words(texts: pa.Array, belongs: Callable = spaced, lower: bool = False
     return Words(name_spans(data, starts, ends, seed), starts, ends, np.searchsorted(starts, offsets), data)
 
 
+def join_words(words: Words, stay: np.ndarray | None = None) -> tuple[bytes, np.ndarray]:
+    """All words that stay, one space after each, and the place of every old byte in them.
+
+    The bytes from the place of one word's start to the place of a later word's end
+    are the words between them joined by single spaces.
+    """
+    starts, ends = (words.starts, words.ends) if stay is None else (words.starts[stay], words.ends[stay])
+    change = np.zeros(len(words.data) + 1, np.int8)
+    change[starts] += 1
+    change[ends] -= 1
+    inside = np.cumsum(change[:-1], dtype=np.int8) > 0
+    after = ends[ends < len(words.data)]
+    gaps = after[~inside[after]]
+    data = words.data.copy()
+    data[gaps] = 32
+    inside[gaps] = True
+    return data[inside].tobytes(), np.append(0, np.cumsum(inside))
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about PIECE_BYTES of text, and one row at least."""
     for batch in batches:
