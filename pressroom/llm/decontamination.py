@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.llm.rows import without
 from pressroom.llm.words import U64, alnum, mix, per_piece, split_words
 from pressroom.session import ship_package
 
@@ -255,6 +256,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
 
 def drop_contaminated(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:
     """Keep the texts that ``find_benchmark_passages`` does not mark, with all their columns."""
-    bad = found.filter("contaminated").select(F.col(key).alias("_bad")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(F.col("_bad")), "left_anti")
-
+    return without(docs, key, found.filter("contaminated").select(key).distinct())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm import decontamination, recompression, simhash
+from pressroom.llm import (decontamination, lines, pieces, privacy, recompression, simhash, toxicity,
+                           urls)
 from pressroom.sources.tables import read_table
 
 
@@ -26,3 +27,51 @@ def near_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def line_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its text without runs of lines that an earlier place has, and how many went."""
+    found = lines.remove_repeated_lines(read_table(spark, base_dir, "documents"), removed="n_removed")
+    return found.select("doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_kept"), "n_removed", "text")
+
+
+def _places(spans: Column, kind: Column | None = None) -> Column:
+    """``kind:start:end`` of each span."""
+    return F.transform(spans, lambda s: F.concat_ws(":", s["kind"] if kind is None else kind,
+                                                    s["start"].cast("string"), s["end"].cast("string")))
+
+
+def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how much personal data it holds and where."""
+    found = privacy.find_private_data(read_table(spark, base_dir, "documents"))
+    base = F.concat(*(_places(F.col("base")[k], F.lit(k)) for k in privacy.PATTERNS))
+    added = _places(F.col("added"))
+    return found.select("doc_id", *(F.size(F.col("base")[k]).cast("long").alias(f"n_{k}") for k in privacy.PATTERNS),
+                        F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
+                        F.array_join(F.concat(base, added), ",").alias("spans"))
+
+
+#: Hosts and paths that crawled pages are judged by.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page, its host and path, the rule that decides on it and the verdict."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    found = urls.judge_urls(read_table(spark, base_dir, "pages").select("page_id", "url"), rules)
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def sampled_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its sampled vocabulary pieces and whether they decode to the text."""
+    vocabulary = pieces.load_vocabulary()
+    encoded = pieces.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    decoded = pieces.decode(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its toxicity score and whether it counts as toxic."""
+    found = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

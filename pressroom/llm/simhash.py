@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.llm.components import components
+from pressroom.llm.rows import without
 from pressroom.llm.words import U64, join_words, per_piece, split_words
 from pressroom.session import cut_lineage, ship_package
 
@@ -191,5 +192,4 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          radius: int = 2) -> DataFrame:
     """Keep one text of each group, that with the smallest key, with all its columns."""
     found = near_duplicates(docs, key, text, shingle, radius)
-    later = found.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_later")).distinct()
-    return docs.join(later, docs[key] == F.col("_later"), "left_anti")
+    return without(docs, key, found.filter(F.col(key) != F.col("component_id")).select(key).distinct())

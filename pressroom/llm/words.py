@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Text bytes handled at once inside a task. A longer single text is handled alone.
-PIECE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 17
 
 U64 = np.uint64
 #: Keeps the first 0 to 8 bytes of a little-endian value.
