@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm import (decontamination, lines, pieces, privacy, recompression, simhash, toxicity,
-                           urls)
+from pressroom.llm import (decontamination, language, lines, pieces, privacy, recompression, simhash, toxicity,
+                           urls, vectors)
 from pressroom.sources.tables import read_table
 
 
@@ -75,3 +75,13 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its toxicity score and whether it counts as toxic."""
     found = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
     return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the language most of its words are in."""
+    return language.predict_language(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding vector, its number of links and the group of near duplicates it belongs to."""
+    return vectors.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
