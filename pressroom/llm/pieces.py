@@ -136,7 +136,7 @@ def sample_pieces(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, voca
             heads = np.flatnonzero(np.diff(tos[a:b], prepend=-1))
             total[tos[a:b][heads]] = np.add.reduceat(share[a:b], heads)
     share /= total[tos]  # each place's shares add up to one
-    order = np.argsort(tos + 1 - share)  # the likeliest piece of each place comes first
+    order = np.argsort(2.0 * tos - share)  # the likeliest piece of each place comes first
     froms, tos, ids, share = froms[order].astype(np.int32), tos[order], ids[order], share[order]
     sums = np.cumsum(share)
     heads = np.searchsorted(tos, np.arange(len(total))).astype(np.int32)
