@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.llm.rows import pack, unpack
+from pressroom.session import cut_lineage
 
 
 def _sum(values: Column) -> Column:
@@ -35,6 +36,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, run: int = 3, least: int
     split = docs.select(F.col(key).alias("k"), F.split(F.col(text), "\n").alias("lines")).filter("k is not null")
     hashed = split.select("k", F.size("lines").alias("n"), F.transform("lines", lambda x: F.struct(
         F.xxhash64(x).alias("h"), F.length(x).alias("c"))).alias("lines")).filter("lines is not null")
+    hashed = cut_lineage(hashed)  # small beside the texts, which are then split and hashed once
 
     def least_line(i: Column) -> Column:
         places = F.sequence(i, i + run - 1)
