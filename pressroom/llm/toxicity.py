@@ -121,12 +121,12 @@ def label_model(votes: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def fit_line(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method with a small penalty."""
+    """Weights of a logistic regression with a small penalty; a bound on the curve keeps steps from overshooting."""
     weights = np.zeros(votes.shape[1])
-    for _ in range(12):
+    curve = np.linalg.inv(votes.T @ votes / 4 + 0.1 * np.eye(len(weights)))
+    for _ in range(300):
         score = 1 / (1 + np.exp(-np.clip(votes @ weights, -30, 30)))
-        curve = (votes * (score * (1 - score) + 1e-6)[:, None]).T @ votes + 0.1 * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, votes.T @ (labels - score) - 0.1 * weights)
+        weights = weights + curve @ (votes.T @ (labels - score) - 0.1 * weights)
     return weights
 
 
