@@ -105,12 +105,13 @@ def label_model(votes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     That no voter fires is a vote of its own.
     """
     votes = np.column_stack([votes, votes.max(axis=1, initial=0) == 0]).astype(float)
-    belief = np.clip(marks.astype(float), 0.02, 0.98)
+    belief = marks.astype(float)
     first = [(belief @ votes + 0.1) / (belief.sum() + 1), ((1 - belief) @ votes + 0.01) / ((1 - belief).sum() + 1)]
+    share = np.clip(marks.mean(), 1e-3, 0.5)
     for _ in range(ROUNDS):
-        # the first estimates count as ten more texts of each label, so the labels keep their meaning
-        fires = [(b @ votes + 10 * f) / (b.sum() + 10) for b, f in zip((belief, 1 - belief), first, strict=True)]
-        share = np.clip(belief.mean(), 1e-3, 0.5)
+        # the first estimates count as much as the texts themselves, so the labels keep their meaning
+        fires = [(b @ votes + n * f) / (b.sum() + n)
+                 for b, f, n in zip((belief, 1 - belief), first, (marks.sum() + 1, (1 - marks).sum() + 1), strict=True)]
         left = votes - belief[:, None] * fires[0] - (1 - belief[:, None]) * fires[1]
         spread = np.sqrt((left ** 2).mean(0)) + 1e-9
         together = np.clip((left.T @ left) / len(left) / np.outer(spread, spread), 0, 1)
