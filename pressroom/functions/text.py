@@ -20,7 +20,7 @@ def space_tokens(text: Column) -> Column:
 
 def whitespace_words(text: Column) -> Column:
     """Pieces between runs of any Unicode white space, empty pieces dropped."""
-    return F.filter(F.split(text, "[\\s\\p{Z}\\u0085\\u200B\\uFEFF]+"), lambda t: t != "")
+    return F.filter(F.split(text, "[\\s\\p{Z}\\u0085]+"), lambda t: t != "")
 
 
 def han_tokens(text: Column) -> Column:

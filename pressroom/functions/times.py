@@ -15,6 +15,8 @@ so impossible dates such as 2024-02-30 give NULL instead of rolling over.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +63,10 @@ def parse_mixed_time(raw: Column, local_tz: str = "+08:00") -> tuple[Column, Col
         ts = F.when(cond, value) if ts is None else ts.when(cond, value)
         fmt = F.when(cond, F.lit(name)) if fmt is None else fmt.when(cond, F.lit(name))
     return ts, F.when(ts.isNotNull(), fmt)
+
+
+def utc_instant(value: dt.date) -> Column:
+    """A literal timestamp; a date or a time without zone is read as UTC, whatever the machine's zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))

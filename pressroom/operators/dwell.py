@@ -27,7 +27,7 @@ def max_dwell(sightings: DataFrame, entity: str, ts: str) -> DataFrame:
     pairs = (ranked.groupBy(entity, "_pair")
                    .agg(F.count(F.lit(1)).alias("_k"), F.min(ts).alias("_in"), F.max(ts).alias("_out"))
                    .filter(F.col("_k") == 2)
-                   .select(entity, F.floor((F.unix_seconds("_out") - F.unix_seconds("_in")) / 60)
+                   .select(entity, F.floor((F.unix_micros("_out") - F.unix_micros("_in")) / 60_000_000)
                            .cast("long").alias("_minutes")))
     longest = pairs.groupBy(entity).agg(F.max("_minutes").alias("max_minutes"))
     return (first.join(longest, entity, "left")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.functions.times import utc_instant
+
 OPEN_END = dt.date(9999, 12, 31)
 
 
@@ -62,8 +64,8 @@ def period_totals(df: DataFrame, ts_col: str, as_of: dt.date) -> DataFrame:
     lo = min(p[1] for p in periods)
     hi = max(p[2] for p in periods)
     day = F.to_date(F.col(ts_col))
-    scoped = df.filter((F.col(ts_col) >= F.lit(dt.datetime.combine(lo, dt.time()))) &
-                       (F.col(ts_col) < F.lit(dt.datetime.combine(hi, dt.time()))))
+    scoped = df.filter((F.col(ts_col) >= utc_instant(lo)) &
+                       (F.col(ts_col) < utc_instant(hi)))
     counts = scoped.agg(*[F.count_if((day >= F.lit(s)) & (day < F.lit(e))).alias(name)
                           for name, s, e in periods])
     stack = ", ".join(f"'{name}', date'{s}', date'{e}', `{name}`" for name, s, e in periods)
@@ -77,12 +79,10 @@ def year_on_year(df: DataFrame, key: str, value: str, date_col: str,
     Every key of ``df`` appears, with 0 for empty ranges; growth is 0 when the
     earlier sum is 0.
     """
-    def ts(d: dt.date):
-        return F.lit(dt.datetime.combine(d, dt.time()))
     prev_start, prev_end = start.replace(year=start.year - 1), end.replace(year=end.year - 1)
     c = F.col(date_col)
-    in_cur = (c > ts(start)) & (c < ts(end))
-    in_prev = (c > ts(prev_start)) & (c < ts(prev_end))
+    in_cur = (c > utc_instant(start)) & (c < utc_instant(end))
+    in_prev = (c > utc_instant(prev_start)) & (c < utc_instant(prev_end))
     # one aggregate over all rows keeps every key (NULL included) without a second scan and join
     out = (df.groupBy(key)
              .agg(F.coalesce(F.sum(F.when(in_cur, F.col(value))), F.lit(0.0)).alias("current"),

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pressroom.functions.times import utc_instant
+
 from pressroom.functions import text as TX
 from pressroom.functions.times import parse_mixed_time
 from pressroom.operators import analytics as A
@@ -348,7 +350,7 @@ def _funnel_flags(spark: SparkSession, base: str) -> DataFrame:
     matched = R.matched_rule_ids(c, rules)
     return a.select(
         "row_key",
-        ((F.col("fetch_time") >= F.lit(FUNNEL_START)) & (F.col("fetch_time") < F.lit(FUNNEL_END))).alias("s1"),
+        ((F.col("fetch_time") >= utc_instant(FUNNEL_START)) & (F.col("fetch_time") < utc_instant(FUNNEL_END))).alias("s1"),
         (~R.any_hit(c, block)).alias("s2"),
         matched.alias("matched_rules"),
         (F.size(matched) > 0).alias("s3"),

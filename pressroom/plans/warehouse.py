@@ -179,8 +179,13 @@ def load_partitioned(df, table: str, part_col: str, location: str | None = None)
         if "does not exist" not in str(err):
             raise
     order = spark.table(table).columns
-    (df.select(*order).write.option("partitionOverwriteMode", "dynamic")
-       .insertInto(table, overwrite=True))
+    # insertInto only heeds the session's setting; without it all other partitions would go
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.select(*order).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
 
 def load_article_table(spark: SparkSession, base: str, table: str = ARTICLE_TABLE) -> DataFrame:
