@@ -9,7 +9,7 @@ for the numbers of host labels and path lengths that the list has. A Bloom filte
 the list tells which of these may be listed. It is blocked: all bits of an entry lie
 in one 64-bit word, so a test reads memory once. It has at most ``MOST_BLOCKS`` words
 (8 MB), whatever the list's length. What passes goes to a hash join with the list,
-which removes false positives; the other URLs are not shuffled at all.
+which removes false positives. Pages with the same host and path are judged once.
 
 Null URLs and URLs without ``://`` have an empty host and path, and no rule fits.
 Repeated rows each get their own verdict. Null rules are left out; where a rule is
@@ -82,8 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
         return pd.Series((block & bits.to_numpy()) == bits.to_numpy())
 
     address = F.col("row")[url].cast("string")
-    packed = (pack(pages).withColumn("id", F.monotonically_increasing_id())
-              .withColumn("host", host_of(address)).withColumn("path", path_of(address)))
+    packed = (pack(pages).withColumn("host", host_of(address)).withColumn("path", path_of(address)))
     labels = F.split("host", r"\.")
     tails = F.transform(F.array(*map(F.lit, sorted(shapes[0]))), lambda n: F.struct(
         n.alias("n"), F.when(n <= F.size(labels), F.array_join(F.slice(labels, -n, n), ".")).alias("tail")))
@@ -91,12 +90,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     fitting = F.filter(heads, lambda n: n <= F.length("path"))
     entries = F.flatten(F.transform(F.filter(tails, lambda t: t["tail"].isNotNull()), lambda t: F.transform(
         fitting, lambda n: F.concat(t["tail"], F.substring("path", F.lit(1), n)))))
-    tried = (packed.filter("host != ''").select("id", F.explode(entries).alias("entry"))
-                   .withColumn("h", F.xxhash64("entry")))
-    maybe = tried.filter(may_be_listed(F.col("h"), _bits(F.col("h")))).select("id", "entry")
+    tried = (packed.filter("host != ''").select("host", "path").distinct()
+                   .withColumn("entry", F.explode(entries)).withColumn("h", F.xxhash64("entry")))
+    maybe = tried.filter(may_be_listed(F.col("h"), _bits(F.col("h")))).select("host", "path", "entry")
     fits = maybe.join(rules.select("entry", "rule", "verdict"), "entry")
-    best = fits.groupBy("id").agg(F.max(F.struct(F.length("entry").alias("size"), F.length(
+    best = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("entry").alias("size"), F.length(
         F.substring_index("entry", "/", 1)).alias("host_size"), "rule", "verdict")).alias("best"))
-    judged = packed.join(best, "id", "left")
+    judged = packed.join(best, ["host", "path"], "left")
     return unpack(judged, pages.columns, host=F.col("host"), path=F.col("path"), rule=F.col("best.rule"),
                   verdict=F.coalesce("best.verdict", F.lit(otherwise)))

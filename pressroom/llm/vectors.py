@@ -103,6 +103,14 @@ def _best(links: DataFrame) -> DataFrame:
                  .select("a", "x.b", "x.near"))
 
 
+def _split_large(rows: DataFrame) -> DataFrame:
+    """``(bucket, id)`` with every bucket of many vectors dealt at random over several, so none fills a task."""
+    sizes = rows.groupBy("bucket").count().filter(F.col("count") > 2 * BLOCK)
+    part = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("count") / BLOCK))
+    return rows.join(sizes, "bucket", "left").select(
+        F.when(F.col("count").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", part)).alias("bucket"), "id")
+
+
 def first_lists(points: DataFrame, size: int, bits: int, tables: range) -> DataFrame:
     """Neighbours among the vectors that lie on the same sides of random hyperplanes."""
     planes = {t: np.random.default_rng(t).standard_normal((size, bits)) for t in tables}
@@ -113,22 +121,23 @@ def first_lists(points: DataFrame, size: int, bits: int, tables: range) -> DataF
             for t, plane in planes.items():
                 code = (units @ plane > 0) @ (1 << np.arange(bits))
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(code),
-                                                  pa.array(np.full(len(code), t)), batch.column("vector")],
-                                                 ["id", "label", "code", "t", "vector"])
+                                                  pa.array(np.full(len(code), t))], ["id", "label", "code", "t"])
+
+    coded = points.select("id", "label", "vector").mapInArrow(sides, "id long, label string, code long, t long")
+    return _meet(points, coded.select(F.xxhash64("label", "code", "t").alias("bucket"), "id"))
+
 
-    coded = points.select("id", "label", "vector").mapInArrow(
-        sides, "id long, label string, code long, t long, vector array<double>")
-    return _per_group(coded.select(F.xxhash64("label", "code", "t").alias("bucket"), "id", "vector"), _nearest,
-                      "a long, b long, near double")
+def _meet(points: DataFrame, rows: DataFrame) -> DataFrame:
+    """The nearest neighbours of vectors among those in the same bucket of ``rows``."""
+    placed = _split_large(rows).join(points.select("id", "vector"), "id").select("bucket", "id", "vector")
+    return _per_group(placed, _nearest, "a long, b long, near double")
 
 
 def descend(points: DataFrame, lists: DataFrame) -> DataFrame:
     """One round: the neighbours of each vector, and those it is a neighbour of, meet each other."""
     around = lists.select(F.col("a").alias("bucket"), F.col("b").alias("id")).union(
         lists.select("b", "a")).union(lists.select("a", "a")).distinct()
-    met = _per_group(around.join(points.select("id", "vector"), "id").select("bucket", "id", "vector"), _nearest,
-                     "a long, b long, near double")
-    return _best(lists.union(met))
+    return _best(lists.union(_meet(points, around)))
 
 
 def _audit(points: DataFrame, groups: DataFrame, n: int, threshold: float) -> float:
