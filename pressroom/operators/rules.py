@@ -1,53 +1,51 @@
 """Keyword screening and rule tagging of documents.
 
 Matching is case-sensitive substring search without word boundaries, as the
-monitoring lists are written. Word lists and rule sets are small inputs of
-checked size: they are collected once (at most ``MAX_TERMS`` entries) and
-compiled into literal expressions, so every document is tested in a single
-code-generated projection with no join. Blank keywords are ignored and NULL
-text matches nothing.
+monitoring lists are written. A word list of any length becomes one literal array
+that every document is tested against, with no join. Rule sets (at most ``MAX_RULES``
+rules) are compiled into literal expressions. Blank keywords are ignored and NULL text
+matches nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TERMS = 20_000
+MAX_RULES = 20_000
 
 
-def bounded_rows(df: DataFrame, max_rows: int = MAX_TERMS) -> list:
-    """Collect a small lookup table, refusing tables above ``max_rows`` rows."""
+def bounded_rows(df: DataFrame, max_rows: int = MAX_RULES) -> list:
+    """Collect a rule set, refusing those above ``max_rows`` rows."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"lookup table exceeds {max_rows} rows; use a join-based operator")
+        raise ValueError(f"rule set exceeds {max_rows} rows")
     return rows
 
 
 def ordered_terms(words: DataFrame, order: str = "pos", col: str = "entry") -> list[str]:
     """Entries of a word list in ``order``, blank entries dropped."""
-    rows = bounded_rows(words.filter(F.trim(F.col(col)) != "").select(order, col))
+    rows = words.filter(F.trim(F.col(col)) != "").select(order, col).collect()
     return [r[1] for r in sorted(rows, key=lambda r: r[0])]
 
 
+def _terms(words: Sequence[str]) -> Column:
+    """The ``words`` that are not blank, as one literal array."""
+    return F.from_json(F.lit(json.dumps([w for w in words if w is not None and w.strip() != ""])), "array<string>")
+
+
 def hits(text: Column, words: Sequence[str]) -> Column:
     """Array of the ``words`` contained in ``text``, in list order (NULL text gives [])."""
-    words = [w for w in words if w is not None and w.strip() != ""]
-    if not words:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(text.contains(F.lit(w)), F.lit(w)) for w in words]))
+    return F.filter(_terms(words), lambda w: F.contains(text, w))
 
 
 def any_hit(text: Column, words: Sequence[str]) -> Column:
     """True when ``text`` contains one of ``words``; false for NULL text."""
-    words = [w for w in words if w is not None and w.strip() != ""]
-    expr = F.lit(False)
-    for w in words:
-        expr = expr | F.coalesce(text.contains(F.lit(w)), F.lit(False))
-    return expr
+    return F.coalesce(F.exists(_terms(words), lambda w: F.contains(text, w)), F.lit(False))
 
 
 def keep_keywords(df: DataFrame, text: str, words: Sequence[str]) -> DataFrame:

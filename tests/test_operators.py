@@ -113,6 +113,14 @@ def test_keyword_hits_ignore_blank_words_and_null_text(spark):
     assert R.drop_keywords(df, "t", ["river", " "]).count() == 2
 
 
+def test_long_keyword_lists_match_like_short_ones(spark):
+    docs = spark.createDataFrame([(1, "a w49999. and w7."), (2, "nothing"), (3, None)], "id int, text string")
+    words = [f"w{i}." for i in range(50_000)]
+    found = docs.select("id", R.hits(F.col("text"), words).alias("h"), R.any_hit(F.col("text"), words).alias("any"))
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [(1, ["w7.", "w49999."], True), (2, [], False),
+                                                                 (3, [], False)]
+
+
 def test_outline_rules_drop_orphans_and_blank_lines(spark):
     lines = ["1->flood", "3-1->rain", "3-1-1->river", "7-1-1->orphan", "", "8->", "x", " 9 -> quake "]
     df = spark.createDataFrame([(x,) for x in lines], "entry string")
