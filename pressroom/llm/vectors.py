@@ -6,12 +6,14 @@ lists by joining each vector's neighbours with each other: near vectors have nea
 neighbours. Rounds go on until hardly any list changes. The first lists come from
 random hyperplanes, whose signs near vectors mostly share.
 
-An audit compares a sample of vectors with all others by brute force. Where too few of
-their links lie within the groups found, more hyperplanes enlarge the search.
+A list that is full of links is saturated and may hide more, even all links between two
+groups. Saturated vectors are therefore gathered in balls, and balls of different groups
+that are near enough to hold a link are compared exactly, which joins the groups. Within a
+group, blocks of vectors are then compared with each other, which counts every link.
 
-A list that is full of links is saturated and may hide more. Such lists are enlarged to
-the whole group of linked vectors at the end: within a group, blocks of vectors are
-compared with each other, which counts every link exactly.
+An audit compares a sample of vectors with all others by brute force. Where too few of
+their links lie within the groups found, more hyperplanes enlarge the search; if that does
+not help, the job fails.
 
 Equal vectors are one point, however many rows have it. Null labels, and vectors that
 are null, zero or hold null or non-finite components, link with nothing. Vectors of
@@ -38,7 +40,12 @@ TABLES = 16
 BLOCK = 512
 #: Vectors that the audit compares with all others.
 AUDITED = 200
+#: Share of its links that an audited vector must have within its group, on average.
 RECALL = 0.999
+#: Sets of first lists after which the search gives up.
+TURNS = 8
+#: Largest angle between a ball's centre and its vectors.
+RADIUS = 0.1
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -47,15 +54,17 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _per_group(rows: DataFrame, work: Callable[[pa.Table], tuple[np.ndarray, ...]], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each ``bucket``, one bucket at a time."""
+def _per_group(rows: DataFrame, work: Callable[[pa.Table], tuple[np.ndarray, ...]], schema: str,
+               least: int = 2) -> DataFrame:
+    """Apply ``work`` to the rows of each ``bucket`` of at least ``least`` rows, one bucket at a time."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def done() -> Iterator[pa.RecordBatch]:
-            made = work(pa.Table.from_batches(held).combine_chunks()) if sum(b.num_rows for b in held) > 1 else None
+            enough = sum(b.num_rows for b in held) >= least
+            made = work(pa.Table.from_batches(held).combine_chunks()) if enough else None
             if made is not None and len(made[0]):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in made], names)
 
@@ -141,7 +150,7 @@ def descend(points: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _audit(points: DataFrame, groups: DataFrame, n: int, threshold: float) -> float:
-    """The share of links of some vectors, found by brute force, whose ends are in one group."""
+    """The share of a vector's links whose ends are in one group, on average over some vectors, by brute force."""
     share = min(1.0, AUDITED / max(n, 1))
     asked = points.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     rows = asked.select("id", "label", "vector").limit(4 * AUDITED).collect()
@@ -160,19 +169,73 @@ def _audit(points: DataFrame, groups: DataFrame, n: int, threshold: float) -> fl
 
     links = points.select("id", "label", "vector").mapInArrow(compare, "a long, b long").filter("a != b")
     one, two = groups.toDF("a", "ga"), groups.toDF("b", "gb")
-    found = links.join(one, "a", "left").join(two, "b", "left").agg(
-        F.count("*"), F.sum(F.when(F.col("ga") == F.col("gb"), 1).otherwise(0))).first()
-    return found[1] / found[0] if found[0] else 1.0
+    found = links.join(one, "a", "left").join(two, "b", "left").groupBy("b").agg(
+        F.avg(F.when(F.col("ga") == F.col("gb"), 1).otherwise(0)).alias("share")).agg(F.avg("share")).first()
+    return 1.0 if found[0] is None else found[0]
+
+
+def _block_pairs(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` dealt over blocks within each ``by``, with a ``bucket`` for every two blocks and each by itself."""
+    sizes = rows.groupBy(by).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = rows.join(sizes, by).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
+        "bucket", F.xxhash64(by, F.least("own", "other"), F.greatest("own", "other")))
+
+
+def _balls(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """The ball of each vector, named by the vector at its centre, and the angle between the two."""
+    ids, units = table["id"].to_numpy(), _unit(table["vector"].combine_chunks())
+    ball, angle = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+    left = np.arange(len(ids))
+    while len(left):
+        apart = np.arccos(np.clip(units[left] @ units[left[0]], -1, 1))
+        apart[0] = 0
+        inside = apart <= RADIUS
+        ball[left[inside]], angle[left[inside]] = ids[left[0]], apart[inside]
+        left = left[~inside]
+    return ids, ball, angle
+
+
+def bridges(points: DataFrame, lists: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between saturated vectors of different groups: one for every two balls that have any."""
+    full = (lists.filter(F.col("near") >= threshold).groupBy("a").count().filter(F.col("count") >= NEIGHBOURS)
+                 .select(F.col("a").alias("id")))
+    held = cut_lineage(full.join(groups, "id").join(points.select("id", "label", "vector"), "id"))
+    dealt = _split_large(held.select(F.col("root").alias("bucket"), "id")).join(held.select("id", "vector"), "id")
+    balls = cut_lineage(_per_group(dealt, _balls, "id long, ball long, angle double", least=1))
+    reach = balls.groupBy("ball").agg(F.max("angle").alias("reach")).withColumnRenamed("ball", "id")
+
+    def meet(table: pa.Table) -> tuple[np.ndarray, ...]:
+        ids, own, root = (table[name].to_numpy() for name in ("id", "own", "root"))
+        units, far = _unit(table["vector"].combine_chunks()), table["reach"].to_numpy()
+        apart = np.arccos(np.clip(units @ units.T, -1, 1))
+        near = apart <= far[:, None] + far[None, :] + np.arccos(threshold) + 1e-6
+        near &= (root[:, None] != root[None, :]) & (ids[:, None] < ids[None, :])
+        if own.min() != own.max():  # two blocks meet: pairs within one are found where it meets itself
+            near &= own[:, None] != own[None, :]
+        one, two = np.nonzero(near)
+        return ids[one], ids[two]
+
+    centres = _block_pairs(reach.join(held, "id"), "label").select("bucket", "id", "own", "root", "reach", "vector")
+    pairs = _per_group(centres, meet, "one long, two long").withColumn("bucket", F.xxhash64("one", "two"))
+    sides = pairs.select("bucket", F.explode(F.array(
+        F.struct(F.col("one").alias("ball"), F.lit(False).alias("second")),
+        F.struct(F.col("two").alias("ball"), F.lit(True).alias("second")))).alias("side")).select("bucket", "side.*")
+
+    def link(table: pa.Table) -> tuple[np.ndarray, ...]:
+        ids, second = table["id"].to_numpy(), table["second"].to_numpy(zero_copy_only=False)
+        units = _unit(table["vector"].combine_chunks())
+        one, two = np.nonzero(units[~second] @ units[second].T >= threshold)
+        return ids[~second][one[:1]], ids[second][two[:1]]
+
+    members = sides.join(balls.select("ball", "id"), "ball").join(held.select("id", "vector"), "id")
+    return _per_group(members.select("bucket", "id", "second", "vector"), link, "a long, b long")
 
 
 def _count_links(points: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``(id, others)``: rows of other points that each grouped point links with."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = (groups.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-                    .join(points.select("id", "vector", "copies"), "id"))
-    rows = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "id", "own",
-        "vector", "copies")
+    rows = _block_pairs(groups.join(points.select("id", "vector", "copies"), "id"), "root").select(
+        "bucket", "id", "own", "vector", "copies")
 
     def links(table: pa.Table) -> tuple[np.ndarray, ...]:
         ids, own = table["id"].to_numpy(), table["own"].to_numpy()
@@ -205,7 +268,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
         n = own.count()
         bits = int(np.clip(np.log2(max(n, 1)) - 6, 2, 24))
         lists, recall = None, 0.0
-        for turn in range(8):
+        for turn in range(TURNS):
             found = _best(first_lists(own, size, bits, range(turn * TABLES, (turn + 1) * TABLES)))
             lists = cut_lineage(_best(lists.union(found)) if lists is not None else found)
             links = lists.count()
@@ -214,11 +277,16 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
                 before, links = links, lists.count()
                 if links <= 1.001 * before:
                     break
-            linked = cut_lineage(components(lists.filter(F.col("near") >= threshold).select("a", "b"))
-                                 .toDF("id", "root"))
+            near = lists.filter(F.col("near") >= threshold).select("a", "b")
+            linked = cut_lineage(components(near).toDF("id", "root"))
+            more = cut_lineage(bridges(own, lists, linked, threshold))
+            if not more.isEmpty():
+                linked = cut_lineage(components(near.union(more)).toDF("id", "root"))
             recall = _audit(own, linked, n, threshold)
             if recall >= RECALL:
                 break
+        else:
+            raise RuntimeError(f"only {recall:.4f} of the links of vectors of length {size} were found")
         counted = linked.join(_count_links(own, linked, threshold), "id")
         groups = counted if groups is None else groups.union(counted)
     if groups is None:
