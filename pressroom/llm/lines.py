@@ -1,13 +1,14 @@
-"""Remove runs of lines that an earlier place has too, by winnowing over line hashes.
+"""Remove runs of lines that an earlier place has too.
 
-A window is ``run`` lines in a row. Of each window the line with the least hash is
-a fingerprint, so two equal windows always share one, and most lines need no row of
-their own. Fingerprints that stand in several places are joined back to their
-positions; from each, the lines are compared both ways, window by window, and
-windows that follow one another form a run. Each run that repeats an earlier place
-(by key, then line) is deleted. A single line of ``long_line`` characters or more
-counts as a run by itself. Windows of fewer than ``least`` characters, such as blank
-lines, never count.
+A run is any number of lines in a row, from one up, that an earlier place (by key, then
+line) has as well, extended both ways as far as the two agree. Runs of ``least``
+characters or more are deleted.
+
+Only lines that stand in several places can be part of a run. From each of them, a
+window reaches ahead, and another one back, over as few lines as hold ``least``
+characters. Such a window depends on its lines alone, so equal runs have equal windows,
+and the windows of a run cover all of it. Blank lines beside a window belong to the run
+where both places have them. Each window that an earlier place has is deleted.
 
 Everything is DataFrame operations. Places are aggregated before each shuffle and
 joined back, so a line that a third of all texts share is not gathered in one task.
@@ -26,45 +27,56 @@ from pressroom.llm.rows import pack, unpack
 from pressroom.session import cut_lineage
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0), lambda a, x: a + x)
-
-
-def repeated_runs(docs: DataFrame, key: str, text: str, run: int = 3, least: int = 60,
-                  long_line: int = 250) -> DataFrame:
-    """``(_key, _runs)``: the first and the last line, from 1, of each run to delete, in order."""
+def _shared_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Lines with text that stand in several places, with the number of blank lines ``before`` and ``after`` them."""
     split = docs.select(F.col(key).alias("k"), F.split(F.col(text), "\n").alias("lines")).filter("k is not null")
-    hashed = split.select("k", F.size("lines").alias("n"), F.transform("lines", lambda x: F.struct(
-        F.xxhash64(x).alias("h"), F.length(x).alias("c"))).alias("lines")).filter("lines is not null")
+    hashed = split.filter("lines is not null").select(
+        F.monotonically_increasing_id().alias("row"), "k", F.size("lines").alias("n"),
+        F.filter(F.transform("lines", lambda x, i: F.struct((i + 1).alias("p"), F.xxhash64(x).alias("h"),
+                                                            F.length(x).alias("c"))), lambda x: x["c"] > 0).alias("lines"))
     hashed = cut_lineage(hashed)  # small beside the texts, which are then split and hashed once
+    placed = F.transform("lines", lambda x, i: F.struct(
+        x["p"].alias("p"), x["h"].alias("h"), x["c"].alias("c"),
+        (x["p"] - F.coalesce(F.get("lines", i - 1)["p"], F.lit(0)) - 1).alias("before"),
+        (F.coalesce(F.get("lines", i + 1)["p"], F.col("n") + 1) - x["p"] - 1).alias("after")))
+    shared = hashed.select(F.explode("lines.h").alias("h")).groupBy("h").count().filter("count > 1").select("h")
+    shared = cut_lineage(shared)  # a join with stored rows can split the places of a common line over tasks
+    return hashed.select("row", "k", F.explode(placed).alias("line")).select("row", "k", "line.*").join(shared, "h")
+
 
-    def least_line(i: Column) -> Column:
-        places = F.sequence(i, i + run - 1)
-        return F.array_min(F.transform(places, lambda p: F.struct(F.col("lines")[p - 1]["h"].alias("h"),
-                                                                  p.alias("p"))))["p"]
-
-    chosen = F.array_distinct(F.transform(F.sequence(F.lit(1), F.col("n") - run + 1), least_line))
-    prints = (hashed.filter(F.col("n") >= run)
-              .select("k", "n", "lines", F.explode(chosen).alias("p"))
-              .select("k", F.col("lines")[F.col("p") - 1]["h"].alias("print"),
-                      F.greatest(F.lit(1), F.col("p") - run + 1).alias("from"), "p",
-                      F.expr(f"slice(lines, greatest(1, p - {run - 1}), least(n, p + {run - 1}) "
-                             f"- greatest(1, p - {run - 1}) + 1)").alias("around")))
-    shared = prints.groupBy("print").agg(F.count("*").alias("places")).filter("places > 1").select("print")
-    windows = (prints.join(shared, "print")
-               .filter(F.size("around") >= run)
-               .select("k", "from", "around", F.explode(F.sequence(F.lit(1), F.size("around") - run + 1)).alias("i"))
-               .select("k", (F.col("from") + F.col("i") - 1).alias("start"), F.lit(run).alias("size"),
-                       F.slice("around", F.col("i"), F.lit(run)).alias("w"))
-               .filter(_sum(F.col("w.c")) >= least)
-               .select("k", "start", "size", F.xxhash64("w.h").alias("name")).distinct())
-    singles = (hashed.select("k", F.posexplode("lines").alias("p", "line")).filter(F.col("line.c") >= long_line)
-               .select("k", (F.col("p") + 1).alias("start"), F.lit(1).alias("size"), F.col("line.h").alias("name")))
-    places = windows.union(singles)
-    firsts = (places.groupBy("size", "name").agg(F.min(F.struct("k", "start")).alias("first"), F.count("*").alias("c"))
-                    .filter("c > 1").select("size", "name", "first"))
-    later = places.join(firsts, ["size", "name"]).filter(F.struct("k", "start") > F.col("first"))
-    ends = later.groupBy("k", "start").agg(F.max(F.col("start") + F.col("size") - 1).alias("end"))
+def _windows(lines: DataFrame, least: int) -> DataFrame:
+    """``(k, start, end, name)`` of the windows ahead of and behind each line; equal windows have equal names."""
+    text = Window.partitionBy("row")
+    follows = F.lag("p").over(text.orderBy("p")) + F.col("before") + 1 == F.col("p")
+    # characters up to each line; a gap of ``least`` keeps windows from crossing lines that are not there
+    step = F.col("c").cast("long") + F.when(follows, 0).otherwise(least)
+    reached = lines.withColumn("step", step).withColumn("to", F.sum("step").over(text.orderBy("p"))).withColumn(
+        "from", F.col("to") - F.col("c"))
+    ahead = text.orderBy("from").rangeBetween(0, least - 1)
+    behind = text.orderBy("to").rangeBetween(1 - least, 0)
+    held = F.collect_list(F.struct("p", "h"))
+    sides = reached.select("k", "before", "after", F.sum("c").over(ahead).alias("c_ahead"), held.over(ahead).alias("ahead"),
+                           F.sum("c").over(behind).alias("c_behind"), held.over(behind).alias("behind"))
+
+    def side(name: str, blank: str, sign: int) -> Column:
+        lines = F.col(name)
+        content = F.xxhash64(F.transform(lines, lambda x: F.struct(x["p"] - lines[0]["p"], x["h"])))
+        first, last = lines[0]["p"], F.element_at(lines, -1)["p"]
+        return F.when(F.col(f"c_{name}") >= least, F.transform(F.sequence(F.lit(0), F.col(blank)), lambda r: F.struct(
+            (first - r if sign < 0 else first).alias("start"), (last + r if sign > 0 else last).alias("end"),
+            F.xxhash64(content, r * sign).alias("name")))).otherwise(F.array())
+
+    return sides.select("k", F.explode(F.array_distinct(F.concat(side("ahead", "before", -1), side("behind", "after", 1))))
+                        .alias("w")).select("k", "w.*")
+
+
+def repeated_runs(docs: DataFrame, key: str, text: str, least: int = 60) -> DataFrame:
+    """``(_key, _runs)``: the first and the last line, from 1, of each run to delete, in order."""
+    places = cut_lineage(_windows(_shared_lines(docs, key, text), least))
+    firsts = (places.groupBy("name").agg(F.min(F.struct("k", "start")).alias("first"), F.count("*").alias("c"))
+                    .filter("c > 1").select("name", "first"))
+    later = places.join(cut_lineage(firsts), "name").filter(F.struct("k", "start") > F.col("first"))
+    ends = later.groupBy("k", "start").agg(F.max("end").alias("end"))
     order = Window.partitionBy("k").orderBy("start")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)) + 1, 1).otherwise(0)
@@ -73,13 +85,13 @@ def repeated_runs(docs: DataFrame, key: str, text: str, run: int = 3, least: int
     return runs.groupBy(F.col("k").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("_runs"))
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", run: int = 3, least: int = 60,
-                          long_line: int = 250, removed: str | None = None) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 60,
+                          removed: str | None = None) -> DataFrame:
     """The texts without their repeated runs, with all columns of ``docs``.
 
     ``removed`` names a column to add with the number of lines deleted.
     """
-    found = repeated_runs(docs, key, text, run, least, long_line)
+    found = repeated_runs(docs, key, text, least)
     joined = pack(docs).join(found, F.col("row")[key] == F.col("_key"), "left")
     runs = F.col("_runs")
     cut = joined.withColumn("_lines", F.when(runs.isNotNull(), F.split(F.col("row")[text], "\n")))
