@@ -382,6 +382,15 @@ def test_model_jobs_keep_their_laws(spark, small_dir, job):
         assert abs(sum(r.dist2 for r in rows) - df.agg(F.sum("dist2")).first()[0]) < 1e-9
 
 
+def test_topics_use_every_term(spark):
+    from pressroom.operators import models as MD
+    n = 2**18 + 50
+    words = " ".join("w" + "".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(n))
+    docs = spark.createDataFrame([(words,)] * 3, "text string")
+    model = MD.fit_topics(docs, "text", [], [], k=2, max_iter=1, min_tf=1)
+    assert len(model.stages[1].vocabulary) == n
+
+
 def test_saved_model_predicts_the_same(spark, small_dir, tmp_out):
     from pyspark.ml import PipelineModel
 
