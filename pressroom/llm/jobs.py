@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm import (decontamination, language, lines, pieces, privacy, recompression, simhash, toxicity,
-                           urls, vectors)
+from pressroom.llm import (codes, decontamination, language, lines, pieces, privacy, quality, recompression, simhash,
+                           toxicity, urls, vectors)
+from pressroom.session import cut_lineage
 from pressroom.sources.tables import read_table
 
 
@@ -85,3 +88,21 @@ def text_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per embedding vector, its number of links and the group of near duplicates it belongs to."""
     return vectors.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding vector, its code, how far the code is from it, and the sum of that over its label."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    books = codes.fit_codebooks(vectors)
+    coded = cut_lineage(codes.encode(vectors, books, keep=["vec_id", "label"]))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its quality score and whether it counts as good."""
+    found = quality.score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -120,20 +120,21 @@ def join_words(words: Words, stay: np.ndarray | None = None) -> tuple[bytes, np.
     return data[inside].tobytes(), np.append(0, np.cumsum(inside))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about PIECE_BYTES of text, and one row at least."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, and one row at least."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(column))[1])
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if b > a:
                 yield batch.slice(a, b - a)
 
 
-def per_piece(df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+def per_piece(df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+              size: int = PIECE_BYTES) -> DataFrame:
     """Apply ``rows`` to bounded pieces of ``df``, whose texts are in column ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=size):
             made = rows(piece)
             if made is not None and made.num_rows:
                 yield made
