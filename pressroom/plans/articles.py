@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pressroom.functions.times import utc_instant
@@ -231,11 +231,10 @@ def screen_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Articles mentioning a topic word and no blocked word."""
     topic, block = _terms(spark, base, "topic"), _terms(spark, base, "block")
     a = _articles(spark, base).select("row_key", "kind", "publisher", "content")
-    c = F.col("content")
-    hit = R.hits(c, topic)
-    return (a.filter(R.any_hit(c, topic) & ~R.any_hit(c, block))
-             .select("row_key", "kind", "publisher", F.get(hit, 0).alias("first_topic"),
-                     F.size(F.array_distinct(hit)).alias("n_topics")))
+    return (R.with_hits(a, "content", topics=topic, blocked=block)
+             .filter((F.size("topics") > 0) & (F.size("blocked") == 0))
+             .select("row_key", "kind", "publisher", F.get("topics", 0).alias("first_topic"),
+                     F.size(F.array_distinct("topics")).alias("n_topics")))
 
 
 def write_screened(df: DataFrame, out_dir: str) -> None:
@@ -264,9 +263,8 @@ GROUP BY a.row_key, a.kind, a.publisher
 def match_keyword_lists(spark: SparkSession, base: str) -> DataFrame:
     """First hit from the topic list and from the area list of each article."""
     topic, area = _terms(spark, base, "topic"), _terms(spark, base, "area")
-    a = _articles(spark, base).select("row_key", "content")
-    c = F.col("content")
-    out = a.select("row_key", R.first_hit(c, topic).alias("topic_hit"), R.first_hit(c, area).alias("area_hit"))
+    found = R.with_hits(_articles(spark, base).select("row_key", "content"), "content", topics=topic, areas=area)
+    out = found.select("row_key", F.get("topics", 0).alias("topic_hit"), F.get("areas", 0).alias("area_hit"))
     return (out.filter(F.col("topic_hit").isNotNull() | F.col("area_hit").isNotNull())
                .withColumn("both", F.col("topic_hit").isNotNull() & F.col("area_hit").isNotNull()))
 
@@ -284,8 +282,8 @@ FROM t FULL OUTER JOIN r ON t.row_key = r.row_key
 def first_keyword_counts(spark: SparkSession, base: str) -> DataFrame:
     """Articles counted under the first topic word each contains; unmatched ones under NULL."""
     topic = _terms(spark, base, "topic")
-    a = _articles(spark, base).select(R.first_hit(F.col("content"), topic).alias("word"))
-    return a.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    a = R.with_hits(_articles(spark, base).select("content"), "content", topics=topic)
+    return a.groupBy(F.get("topics", 0).alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
 FIRST_KEYWORD_COUNTS_SQL = f"""
@@ -342,30 +340,30 @@ FROM rules r
 FUNNEL_START, FUNNEL_END = dt.datetime(2024, 3, 15), dt.datetime(2024, 5, 15)
 
 
-def _funnel_flags(spark: SparkSession, base: str) -> DataFrame:
-    block, allow = _terms(spark, base, "block"), _terms(spark, base, "allow")
+def _in_range() -> Column:
+    return (F.col("fetch_time") >= utc_instant(FUNNEL_START)) & (F.col("fetch_time") < utc_instant(FUNNEL_END))
+
+
+def _funnel_flags(spark: SparkSession, base: str, articles: DataFrame) -> DataFrame:
+    """Which stages each article passes. One search finds the terms of all lists and rules."""
     rules = R.collect_rules(_outline_rules(spark, base))
-    a = _articles(spark, base).select("row_key", "content", "fetch_time")
-    c = F.col("content")
-    matched = R.matched_rule_ids(c, rules)
-    return a.select(
-        "row_key",
-        ((F.col("fetch_time") >= utc_instant(FUNNEL_START)) & (F.col("fetch_time") < utc_instant(FUNNEL_END))).alias("s1"),
-        (~R.any_hit(c, block)).alias("s2"),
-        matched.alias("matched_rules"),
-        (F.size(matched) > 0).alias("s3"),
-        R.any_hit(c, allow).alias("s4"))
+    lists = {name: [(w,) for w in _terms(spark, base, name)] for name in ("block", "allow")}
+    found = R.match_terms(articles.select("row_key", "content", "fetch_time"), "content",
+                          {**lists, "places": [r.terms for r in rules]})
+    return found.select("row_key", _in_range().alias("s1"), (F.size("block") == 0).alias("s2"),
+                        R.rule_ids(F.col("places"), rules).alias("matched_rules"), (F.size("places") > 0).alias("s3"),
+                        (F.size("allow") > 0).alias("s4"))
 
 
 def outline_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Articles surviving the time range, block list, outline rules and allow list."""
-    f = _funnel_flags(spark, base)
-    return f.filter(F.col("s1") & F.col("s2") & F.col("s3") & F.col("s4")).select("row_key", "matched_rules")
+    f = _funnel_flags(spark, base, _articles(spark, base).filter(_in_range()))
+    return f.filter(F.col("s2") & F.col("s3") & F.col("s4")).select("row_key", "matched_rules")
 
 
 def outline_funnel_counts(spark: SparkSession, base: str) -> DataFrame:
     """Survivors after each funnel stage, from one scan with cumulative conditional counts."""
-    f = _funnel_flags(spark, base)
+    f = _funnel_flags(spark, base, _articles(spark, base))
     s1 = F.col("s1")
     s2 = s1 & F.col("s2")
     s3 = s2 & F.col("s3")
@@ -382,7 +380,7 @@ def run_outline_funnel(spark: SparkSession, base: str, out_dir: str) -> DataFram
     The counts come from ``observe`` on the same scan that writes survivors.
     """
     from pyspark.sql import Observation
-    f = _funnel_flags(spark, base)
+    f = _funnel_flags(spark, base, _articles(spark, base))
     obs = Observation("funnel")
     s1 = F.col("s1")
     s2 = s1 & F.col("s2")

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -107,8 +108,7 @@ def test_mixed_time_forms(spark):
 
 def test_keyword_hits_ignore_blank_words_and_null_text(spark):
     df = spark.createDataFrame([("a", "heavy rain and river"), ("b", None), ("c", "Rain only")], "k string, t string")
-    hit = R.hits(F.col("t"), ["", "  ", "river", "rain"])
-    got = {r.k: r.h for r in df.select("k", hit.alias("h")).collect()}
+    got = {r.k: r.h for r in R.with_hits(df, "t", h=["", "  ", "river", "rain"]).collect()}
     assert got == {"a": ["river", "rain"], "b": [], "c": []}
     assert R.drop_keywords(df, "t", ["river", " "]).count() == 2
 
@@ -116,9 +116,43 @@ def test_keyword_hits_ignore_blank_words_and_null_text(spark):
 def test_long_keyword_lists_match_like_short_ones(spark):
     docs = spark.createDataFrame([(1, "a w49999. and w7."), (2, "nothing"), (3, None)], "id int, text string")
     words = [f"w{i}." for i in range(50_000)]
-    found = docs.select("id", R.hits(F.col("text"), words).alias("h"), R.any_hit(F.col("text"), words).alias("any"))
-    assert [tuple(r) for r in found.orderBy("id").collect()] == [(1, ["w7.", "w49999."], True), (2, [], False),
-                                                                 (3, [], False)]
+    found = R.with_hits(docs, "text", h=words).select("id", "h")
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [(1, ["w7.", "w49999."]), (2, []), (3, [])]
+    assert [r.id for r in R.keep_keywords(docs, "text", words).collect()] == [1]
+
+
+def test_keyword_lists_in_several_passes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("ab "), 12)) for _ in range(60)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    groups = [tuple("".join(rng.choice(list("ab"), rng.integers(0, 4))) for _ in range(rng.integers(1, 4))) for _ in range(40)]
+    want = {i: [g for g, terms in enumerate(groups) if t is not None and all(w in t for w in terms)] for i, t in enumerate(texts)}
+    for chars in (10, R.PASS_CHARS):
+        monkeypatch.setattr(R, "PASS_CHARS", chars)
+        found = R.match_terms(docs, "text", {"some": groups[:25], "rest": groups[25:]}).collect()
+        assert {r.id: r.some + [25 + p for p in r.rest] for r in found} == want
+
+
+def test_ten_thousand_terms_take_one_pass(spark):
+    text = " ".join(f"plain words about nothing {i}" for i in range(20_000))
+    few, many = (R.TermFinder([(f"term {i} ends",) for i in range(n)]) for n in (10, 10_000))
+    spent = {}
+    for finder in (few, many, few, many):
+        begin = time.process_time()
+        assert finder.find(text + " term 9 ends") == [9]
+        spent[finder] = min(spent.get(finder, 9), time.process_time() - begin)
+    assert spent[many] < 2 * spent[few] + 0.01
+
+
+def test_more_rules_than_a_plan_can_hold(spark):
+    rules = [R.Rule(f"r{i:06d}", (f"<{i}>", "x")) for i in range(60_000)]
+    docs = spark.createDataFrame([("<7> x <59999>",), ("<7>",), ("x <7>",)], "t string")
+    counts = R.rule_hit_counts(docs, "t", rules)
+    assert counts.count() == 60_000
+    assert {(r.rule_id, r.n) for r in counts.filter("n > 0").collect()} == {("r000007", 2), ("r059999", 1)}
+    tags = [R.TagRule(i, (f"<{i}>", "x", "[7-9]"), f"c{i}") for i in range(60_000)]
+    made = R.classify_by_rules(docs.withColumn("code", F.lit(None).cast("string")), "t", "code", tags).collect()
+    assert [r.code for r in made] == ["c59999", None, "c7"]
 
 
 def test_outline_rules_drop_orphans_and_blank_lines(spark):
