@@ -10,10 +10,11 @@ many tasks and no operator sorts a whole table in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from pressroom.session import cut_lineage
 
@@ -179,53 +180,39 @@ def with_grand_total(df: DataFrame, value: Column, name: str = "total",
     return df.withColumn(name, total)
 
 
-def with_neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
-                    prev_prefix: str | None = "prev_", next_prefix: str | None = None) -> DataFrame:
-    """Values of ``cols`` on the previous and/or next row of the same key, in ``order``.
+#: Consecutive rows of a total order that one window group can hold.
+BLOCK_ROWS = 100_000
+
 
-    Unlike a window partitioned by the key, a key holding a large share of all
-    rows is spread over many tasks: rows are numbered in the total order
-    (key, order) by range partitioning, and neighbours are found by an
-    equi-join on the position, which is unique. ``order`` with ``key`` must
-    identify a row.
+def _over_neighbours(df: DataFrame, key: str, order: Sequence[str], before: int, after: int,
+                     columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+    """Add ``columns`` of a window that looks at most ``before`` rows back and ``after`` rows ahead within ``key``.
+
+    Rows are numbered in the total order (key, order) and dealt out in blocks of ``BLOCK_ROWS``
+    consecutive ones. Rows near the edge of a block are also carried to the next one, so a
+    window per block and key sees all neighbours and a key holding a large share of all rows
+    is spread over many tasks. ``order`` with ``key`` must identify a row.
     """
     pos = global_positions(df, [key, *order], out="_pos")
-    out = pos
-    for prefix, shift in ((prev_prefix, 1), (next_prefix, -1)):
-        if prefix is None:
-            continue
-        other = pos.select((F.col("_pos") + shift).alias("_pos"), F.col(key).alias("_nk"),
-                           *[F.col(c).alias(f"_n_{c}") for c in cols])
-        out = out.join(other, "_pos", "left")
-        out = out.select(*[c for c in out.columns if c not in {"_nk", *[f"_n_{c}" for c in cols]}],
-                         *[F.when(F.col("_nk").eqNullSafe(F.col(key)), F.col(f"_n_{c}")).alias(f"{prefix}{c}") for c in cols])
-    return out.drop("_pos")
+    size = F.lit(BLOCK_ROWS)
+    carried = pos.withColumn("_block", F.explode(F.sequence(F.floor((F.col("_pos") - after) / size),
+                                                            F.floor((F.col("_pos") + before) / size))))
+    seen = carried.withColumns(columns(Window.partitionBy("_block", key).orderBy("_pos")))
+    return seen.filter(F.col("_block") == F.floor(F.col("_pos") / size)).drop("_pos", "_block")
+
+
+def with_neighbours(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
+                    prev_prefix: str | None = "prev_", next_prefix: str | None = None) -> DataFrame:
+    """Values of ``cols`` on the previous and/or next row of the same key, in ``order``."""
+    def columns(w: WindowSpec) -> dict[str, Column]:
+        return {f"{prefix}{c}": beside(c).over(w) for prefix, beside in ((prev_prefix, F.lag), (next_prefix, F.lead))
+                if prefix is not None for c in cols}
+
+    return _over_neighbours(df, key, order, 1, 1, columns)
 
 
 def positional_sums(df: DataFrame, key: str, order: Sequence[str], value: str, before: int = 2,
                     after: int = 2) -> DataFrame:
-    """Trailing (``before`` rows and current) and leading (current and ``after`` rows) sums per key.
-
-    Same result as ROWS frames over a window partitioned by ``key``, but rows
-    are numbered in the range-partitioned total order and each offset is an
-    equi-join on the unique position, so a hot key is spread over many tasks.
-    """
-    pos = global_positions(df, [key, *order], out="_pos")
-    base = pos.select("_pos", F.col(key).alias("_k"), F.col(value).alias("_x"))
-    out = pos
-    for d in [*range(1, before + 1), *[-a for a in range(1, after + 1)]]:
-        shifted = base.select((F.col("_pos") + d).alias("_pos"), F.col("_k").alias(f"_k{d}"),
-                              F.col("_x").alias(f"_x{d}"))
-        out = out.join(shifted, "_pos", "left")
-
-    def part(d: int):
-        return F.when(F.col(f"_k{d}").eqNullSafe(F.col(key)), F.col(f"_x{d}"))
-
-    def frame_sum(parts):
-        # SUM skips NULLs and is NULL when the frame holds no value
-        vals = F.array_compact(F.array(F.col(value), *parts))
-        return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x))
-
-    trailing = frame_sum([part(d) for d in range(1, before + 1)])
-    leading = frame_sum([part(-a) for a in range(1, after + 1)])
-    return out.select(*df.columns, trailing.alias("trailing"), leading.alias("leading"))
+    """Trailing (``before`` rows and current) and leading (current and ``after`` rows) sums per key."""
+    return _over_neighbours(df, key, order, before, after, lambda w: {
+        "trailing": F.sum(value).over(w.rowsBetween(-before, 0)), "leading": F.sum(value).over(w.rowsBetween(0, after))})

@@ -291,7 +291,7 @@ def test_approximate_neighbours_recall(spark, sf_dir):
     from pressroom.sources.tables import read_table
     scores = RC.summed_scores(read_table(spark, sf_dir, "reader_scores"))
     exact = RC.similar_items(scores, 50).select("item_code", "neighbour")
-    approx = RC.approx_similar_items(scores, 50)
+    approx = RC.near_items(scores, 50).table
     hit = exact.join(approx.select("item_code", "neighbour"), ["item_code", "neighbour"]).count()
     assert hit / exact.count() >= 0.9
     assert approx.filter(F.col("cosine") <= 0).count() == 0
@@ -473,8 +473,9 @@ def test_file_sources_round_trip(spark, tmp_out):
     assert files.read_lines(spark, os.path.join(tmp_out, "lines.json")).count() == 2
 
 
-def test_neighbours_by_position_match_a_window_with_a_hot_key(spark):
+def test_neighbours_by_position_match_a_window_with_a_hot_key(spark, monkeypatch):
     from pyspark.sql import Window
+    monkeypatch.setattr(A, "BLOCK_ROWS", 7)
     rng = np.random.default_rng(11)
     # a third of the rows belong to one key
     rows = [("hot" if i % 3 == 0 else f"k{rng.integers(0, 40)}", int(rng.integers(0, 500)), i) for i in range(900)]
@@ -484,3 +485,44 @@ def test_neighbours_by_position_match_a_window_with_a_hot_key(spark):
     want = df.select("k", "t", "id", F.lag("t").over(w).alias("prev_t"), F.lead("t").over(w).alias("next_t"))
     assert sorted(tuple(r) for r in got.select("k", "t", "id", "prev_t", "next_t").collect()) == \
         sorted(tuple(r) for r in want.collect())
+    sums = A.positional_sums(df, "k", ["t", "id"], "t", 2, 3)
+    want = df.select("k", "t", "id", F.sum("t").over(w.rowsBetween(-2, 0)), F.sum("t").over(w.rowsBetween(0, 3)))
+    assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, want.collect()))
+    joins = [line for line in sums._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("BroadcastHashJoin [_pid" in j for j in joins)  # only the offsets, one row per partition
+
+
+def near_items(matrix, k=50):
+    """Per row of ``matrix``, the least cosine among its ``k`` nearest rows and how many there are."""
+    unit = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+    near = -np.sort(-(unit @ unit.T), axis=1)[:, :k]
+    return unit, [(row[row > 1e-9][-1], int((row > 1e-9).sum())) if row[0] > 1e-9 else (2.0, 0) for row in near]
+
+
+def test_near_items_by_shared_readers(spark, monkeypatch):
+    monkeypatch.setattr(RC, "HEAD", 20)  # too few at first, so the audit asks for more
+    compared = {}
+    for n in (500, 2000):
+        rng = np.random.default_rng(n)
+        # made-up scores: one reader knows half of the items and is the only one of some
+        matrix = np.zeros((n, n // 5))
+        matrix[:n // 2, 0] = rng.integers(1, 6, n // 2)
+        for i in range(n // 5, n):
+            own = rng.integers(1, n // 5, rng.integers(1, 4))
+            matrix[i, own] = rng.random(len(own)) * 5
+        matrix[-1] = 0
+        rows = [(f"u{u}", f"i{i:05d}", float(matrix[i, u])) for i, u in zip(*np.nonzero(matrix), strict=True)]
+        scores = spark.createDataFrame(rows + [("u0", f"i{n - 1:05d}", 0.0)], "user_code string, item_code string, score double")
+        found = RC.near_items(scores, 50)
+        compared[n] = found.pairs
+        unit, want = near_items(matrix)
+        hits, places = 0, {}
+        for r in found.table.collect():
+            i, j = int(r.item_code[1:]), int(r.neighbour[1:])
+            assert abs(r.cosine - unit[i] @ unit[j]) < 1e-9 and r.cosine > 0
+            hits += r.cosine >= want[i][0] - 1e-9
+            places.setdefault(i, []).append((r["rank"], -round(r.cosine, 12), j))
+        assert hits >= 0.9 * sum(n for _, n in want)
+        assert all([x[0] for x in sorted(p)] == list(range(1, len(p) + 1)) and sorted(p) == sorted(p, key=lambda x: x[1:])
+                   and len({x[2] for x in p}) == len(p) for p in places.values())
+    assert compared[2000] < 12 * compared[500]  # all pairs would be 16 times as many
