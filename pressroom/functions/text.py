@@ -9,6 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: White space of any script at either end.
+AROUND = r"(?U)^\s+|\s+$"
+
+
+def stripped(text: Column) -> Column:
+    """``text`` without surrounding white space, tabs and full-width spaces included."""
+    return F.regexp_replace(text, AROUND, "")
+
 # Emoji blocks flagged by profile_characters: U+1F300 to U+1FAFF and U+2600 to U+27BF.
 EMOJI_PATTERN = "[\\x{1F300}-\\x{1FAFF}\\x{2600}-\\x{27BF}]"
 

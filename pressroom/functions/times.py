@@ -20,6 +20,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pressroom.functions.text import stripped
+
 HMS = r"(?: \d{1,2}:\d{1,2}(?::\d{1,2})?)?"
 SHAPES = {
     "ymd_dash": r"^\d{4}-\d{1,2}-\d{1,2}" + HMS + "$",
@@ -42,7 +44,7 @@ def parse_mixed_time(raw: Column, local_tz: str = "+08:00") -> tuple[Column, Col
     Values are parsed in the session zone, which must be UTC, and local forms
     are then shifted from ``local_tz``.
     """
-    t = F.trim(raw)
+    t = stripped(raw)
     han = F.regexp_replace(t, "日 ", "日")
 
     def local(v: Column) -> Column:

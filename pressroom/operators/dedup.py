@@ -3,8 +3,9 @@
 Reposts share a fingerprint and one viral group can hold a large share of
 all rows. Group sizes come from a partial aggregate; member lists come from a
 ``row_number() <= limit`` window, which Spark turns into a map-side group
-limit, so at most ``limit`` keys per group and task cross the shuffle. The join
-back onto every row relies on adaptive skew-join splitting for the hot group.
+limit, so at most ``limit`` keys per group and task cross the shuffle. The groups
+are written before they are joined back onto every row, so that adaptive execution
+can split the hot one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.session import cut_lineage
+
 
 def duplicate_groups(df: DataFrame, key: str, fingerprint: str, limit: int = 50) -> DataFrame:
     """One row per fingerprint: ``n_copies`` and the first ``limit`` keys in ascending order."""
@@ -29,7 +32,7 @@ def duplicate_groups(df: DataFrame, key: str, fingerprint: str, limit: int = 50)
 def annotate_duplicates(df: DataFrame, key: str = "row_key", fingerprint: str = "content_md5",
                         limit: int = 50) -> DataFrame:
     """Every row with a non-empty fingerprint, with its group size and member keys."""
-    groups = duplicate_groups(df, key, fingerprint, limit)
+    groups = cut_lineage(duplicate_groups(df, key, fingerprint, limit))
     valid = df.filter(F.col(fingerprint).isNotNull() & (F.col(fingerprint) != "")).select(key, fingerprint)
     return valid.join(groups, fingerprint).select(key, fingerprint, "n_copies", "members")
 

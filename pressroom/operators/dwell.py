@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.operators.analytics import global_positions
+from pressroom.session import cut_lineage
 
 
 def max_dwell(sightings: DataFrame, entity: str, ts: str) -> DataFrame:
@@ -22,7 +23,8 @@ def max_dwell(sightings: DataFrame, entity: str, ts: str) -> DataFrame:
     """
     times = sightings.select(entity, ts).distinct()
     pos = global_positions(times, [entity, ts])
-    first = pos.groupBy(entity).agg(F.min("pos").alias("_first"), F.count(F.lit(1)).alias("n_times"))
+    # written first, so that adaptive execution can split a hot entity in the join
+    first = cut_lineage(pos.groupBy(entity).agg(F.min("pos").alias("_first"), F.count(F.lit(1)).alias("n_times")))
     ranked = pos.join(first, entity).withColumn("_pair", F.floor((F.col("pos") - F.col("_first")) / 2))
     pairs = (ranked.groupBy(entity, "_pair")
                    .agg(F.count(F.lit(1)).alias("_k"), F.min(ts).alias("_in"), F.max(ts).alias("_out"))

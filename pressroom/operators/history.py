@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.times import utc_instant
+from pressroom.sources.catalog import merge_by_bucket
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -39,6 +40,11 @@ def scd2_merge(history: DataFrame, changes: DataFrame, key: str, change_day: dt.
     return closed.select(key, *attrs, "valid_from", "valid_to").unionByName(appended)
 
 
+def merge_into_history(table: str, changes: DataFrame, key: str, change_day: dt.date, attrs: list[str]) -> list[int]:
+    """Write one day of changes into a bucketed history table; buckets without changes stay as they are."""
+    return merge_by_bucket(table, changes, key, lambda history, new: scd2_merge(history, new, key, change_day, attrs))
+
+
 def period_bounds(as_of: dt.date) -> list[tuple[str, dt.date, dt.date]]:
     """Half-open reporting periods relative to ``as_of``: (name, start, end)."""
     week_start = as_of - dt.timedelta(days=as_of.weekday())

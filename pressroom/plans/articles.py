@@ -8,6 +8,7 @@ constants state the same results over the tables in plain SQL.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,15 @@ from pressroom.functions.times import parse_mixed_time
 from pressroom.operators import analytics as A
 from pressroom.operators import dedup as D
 from pressroom.operators import joins as J
+from pressroom.operators import keyed as K
 from pressroom.operators import rules as R
+from pressroom.session import cut_lineage
+from pressroom.sources import feeds as FD
+from pressroom.sources.catalog import append_rows
 from pressroom.sources.tables import read_table, word_list
 
+LOG = logging.getLogger(__name__)
+
 
 def _articles(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "articles")
@@ -511,3 +518,67 @@ g AS (SELECT content_md5, count(*) AS n_copies,
              list_slice(list(row_key ORDER BY row_key COLLATE "C"), 1, 50) AS members FROM v GROUP BY 1)
 SELECT v.row_key, v.content_md5, g.n_copies, g.members FROM v JOIN g USING (content_md5)
 """
+
+
+# ---------------------------------------------------------------- stories and dates
+
+STORY_TABLE = "pressroom_story_summaries"
+
+
+def summarize_stories(spark: SparkSession, base: str, table: str = STORY_TABLE) -> DataFrame:
+    """Per story, who published it first and when, with its number of articles and their reads.
+
+    A story is all articles with one fingerprint. The summaries are also appended to ``table``.
+    """
+    a = _articles(spark, base).filter(F.col("content_md5") != "")
+    ts, _ = parse_mixed_time(F.col("pub_time"))
+    reads = K.max_numeric_versions(read_table(spark, base, "article_cells"), "stat", "read_count").select("row_key", "max_read")
+    timed = a.select("row_key", "content_md5", "publisher", ts.alias("ts")).join(reads, "row_key", "left")
+    # structs compare field by field
+    first = F.min(F.struct(F.col("ts").isNull(), "ts", "row_key", "publisher"))
+    stories = timed.groupBy("content_md5").agg(first.alias("first"), F.count(F.lit(1)).alias("n_articles"),
+                                               F.sum(F.col("max_read").cast("decimal(28,0)")).alias("reads"))
+    summaries = cut_lineage(stories.select(
+        "content_md5", F.col("first.publisher").alias("first_publisher"),
+        F.date_format("first.ts", "yyyy-MM-dd HH:mm:ss").alias("first_time"), "n_articles", F.col("reads").cast("decimal(38,0)")))
+    append_rows(summaries, table)
+    return summaries
+
+
+def derive_article_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Per article, its publication day, how many days later it was fetched, and the Sunday that follows.
+
+    Calendar days are those of UTC+8. All are null without a valid publication time.
+    """
+    ts, _ = parse_mixed_time(F.col("pub_time"))
+    a = _articles(spark, base).select("row_key", "fetch_time", ts.alias("ts"))
+    known = F.col("ts").isNotNull()
+    pub, fetched = (F.to_date(F.from_utc_timestamp(c, "+08:00")) for c in ("ts", "fetch_time"))
+    spent = F.expr("(unix_micros(fetch_time) - unix_micros(ts)) div 86400000000")
+    return a.select("row_key", pub.alias("pub_day"), F.date_format(pub, "MM").alias("pub_month"),
+                    F.date_add(pub, 1).alias("day_after"), F.when(known, F.datediff(fetched, pub)).alias("days_late"),
+                    F.when(known, spent).cast("int").alias("full_days"), F.next_day(pub, "Sunday").alias("next_sunday"))
+
+
+def merge_keyword_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored articles and crawl documents counted by the first topic word in each, side by side."""
+    documents = FD.harmonize(FD.parse_feed_lines(read_table(spark, base, "feed_lines")))
+    texts = _articles(spark, base).select("content", F.lit(1).alias("article")).union(documents.select("content", F.lit(0)))
+    found = R.with_hits(texts, "content", topics=_terms(spark, base, "topic"))
+    counts = cut_lineage(found.groupBy(F.get("topics", 0).alias("word")).agg(
+        F.sum("article").alias("n_articles"), F.sum(1 - F.col("article")).alias("n_documents"), F.count(F.lit(1)).alias("n")))
+    LOG.info("merge_keyword_counts counted %d texts", counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    return counts
+
+
+MERGE_KEYWORD_COUNTS_SQL = f"""
+WITH topic AS {_list_cte('topic')},
+d AS (SELECT json_extract_string(CAST(line AS JSON), '$.' || CASE json_extract_string(CAST(line AS JSON), '$.table')
+             WHEN 'MB_TABLE' THEN 'mb' WHEN 'WEB_TABLE' THEN 'web' WHEN 'ART_TABLE' THEN 'art' WHEN 'BBS_TABLE' THEN 'bbs'
+             ELSE 'none' END || '_content') AS content
+      FROM feed_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+t AS (SELECT content, 1 AS article FROM articles UNION ALL SELECT content, 0 FROM d),
+f AS (SELECT article, (SELECT arg_min(w.entry, w.pos) FROM topic w WHERE strpos(t.content, w.entry) > 0) AS word FROM t)
+SELECT word, CAST(sum(article) AS BIGINT) AS n_articles, CAST(sum(1 - article) AS BIGINT) AS n_documents, count(*) AS n
+FROM f GROUP BY word
+"""

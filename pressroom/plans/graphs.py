@@ -35,12 +35,12 @@ FROM e LEFT JOIN supplier s ON s.s_suppkey = e.l_suppkey LEFT JOIN part p ON p.p
 """
 
 
-def supplier_neighbours(spark: SparkSession, base: str, nation: str = "GERMANY") -> DataFrame:
+def supplier_neighbours(spark: SparkSession, base: str, nation: str = "NATION_19") -> DataFrame:
     """Parts supplied by the suppliers of one nation, following supply edges outwards."""
     n = read_table(spark, base, "nation").filter(F.col("n_name") == nation).select(F.col("n_nationkey").alias("s_nationkey"))
     start = (read_table(spark, base, "supplier").join(J.broadcast_if_small(n), "s_nationkey", "left_semi")
              .select(F.col("s_suppkey").alias("l_suppkey")))
-    e = lineitem(spark, base).select("l_suppkey", "l_partkey").distinct()
+    e = lineitem(spark, base).select("l_suppkey", "l_partkey").na.drop().distinct()
     reached = G.neighbours(start, e, "l_suppkey", "l_partkey")
     p = read_table(spark, base, "part").select(F.col("p_partkey").alias("l_partkey"), "p_brand")
     return (reached.join(p, "l_partkey", "left")
@@ -52,7 +52,7 @@ WITH e AS (SELECT DISTINCT l_suppkey, l_partkey FROM lineitem)
 SELECT e.l_suppkey AS s_suppkey, e.l_partkey AS p_partkey, p.p_brand
 FROM e JOIN supplier s ON s.s_suppkey = e.l_suppkey JOIN nation n ON n.n_nationkey = s.s_nationkey
 LEFT JOIN part p ON p.p_partkey = e.l_partkey
-WHERE n.n_name = 'GERMANY'
+WHERE n.n_name = 'NATION_19' AND e.l_partkey IS NOT NULL
 """
 
 

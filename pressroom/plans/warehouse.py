@@ -8,12 +8,15 @@ constants state the same results in plain SQL over the tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators import analytics as A
 from pressroom.operators import history as H
+from pressroom.sources.catalog import load_partitioned
 from pressroom.sources.tables import orders, read_table
 
 
@@ -161,33 +164,6 @@ FROM p
 ARTICLE_TABLE = "pressroom_articles_by_day"
 
 
-def load_partitioned(df, table: str, part_col: str, location: str | None = None) -> None:
-    """Create ``table`` partitioned by ``part_col`` if absent, then overwrite only the partitions in ``df``.
-
-    The table is external at ``location`` (by default under the warehouse
-    folder), so a later session re-attaches it with its partitions.
-    """
-    spark = df.sparkSession
-    if location is None:
-        location = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + table
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
-              f"PARTITIONED BY (`{part_col}`) LOCATION '{location}'")
-    try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    except Exception as err:  # a new table has no folder yet
-        if "does not exist" not in str(err):
-            raise
-    order = spark.table(table).columns
-    # insertInto only heeds the session's setting; without it all other partitions would go
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*order).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-
-
 def load_article_table(spark: SparkSession, base: str, table: str = ARTICLE_TABLE) -> DataFrame:
     """Load articles into a catalog table partitioned by UTC fetch day and read the table back."""
     a = read_table(spark, base, "articles").withColumn("fetch_day", F.to_date("fetch_time"))
@@ -198,3 +174,31 @@ def load_article_table(spark: SparkSession, base: str, table: str = ARTICLE_TABL
 LOAD_ARTICLE_TABLE_SQL = """
 SELECT *, CAST(timezone('UTC', fetch_time) AS DATE) AS fetch_day FROM articles
 """
+
+
+#: Tables as they come from the crawlers and collectors.
+RAW_TABLES = ["articles", "feed_lines", "article_cells", "bus_messages", "app_logs", "gate_rows", "reader_scores",
+              "tag_rules", "word_lists", "lang_words", "region_aliases"]
+
+
+def catalog_inventory(spark: SparkSession, base: str, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Columns of the raw tables as the catalog describes them, with how many rows there are and how many are filled.
+
+    The tables are attached where they lie, in a database made for this job, and the database is
+    dropped at the end. No row is copied and no file of theirs is removed.
+    """
+    database, rows = f"inventory_{uuid.uuid4().hex}", []
+    spark.sql(f"CREATE DATABASE {database}")
+    try:
+        for name in tables:
+            spark.catalog.createTable(f"{database}.{name}", path=f"{base.rstrip('/')}/{name}.parquet", source="parquet")
+        for table in spark.catalog.listTables(database):
+            columns = spark.catalog.listColumns(f"{database}.{table.name}")
+            filled = spark.table(f"{database}.{table.name}").agg(
+                F.count(F.lit(1)), *(F.count(f"`{c.name}`") for c in columns)).first()
+            rows += [(table.name, place, c.name, c.dataType.replace("timestamp_ntz", "timestamp"), filled[0], filled[place])
+                     for place, c in enumerate(columns, 1)]
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, "
+                                       "n_rows long, n_filled long")

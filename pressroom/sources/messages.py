@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressroom.functions.text import stripped
+
 CORRUPT = "_corrupt"
 
 KEYWORD_HIT_SCHEMA = T.StructType([
@@ -71,7 +73,7 @@ def decode_topic(messages: DataFrame, topic: str, schema: T.StructType) -> DataF
 
 
 def not_blank(c: Column) -> Column:
-    return c.isNotNull() & (F.trim(c) != "")
+    return c.isNotNull() & (stripped(c) != "")
 
 
 def valid_keyword_hits(messages: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def row_notices(messages: DataFrame) -> DataFrame:
     sent = F.when(F.col("msg.sentAt").rlike(r"^-?\d+$"), F.col("msg.sentAt").try_cast("long"))
     return d.select("partition", "offset", "kafka_ts",
                     F.col("msg.infoRowkey").alias("row_key"),
-                    F.trim(F.col("msg.infoTableName")).alias("table_name"),
+                    stripped(F.col("msg.infoTableName")).alias("table_name"),
                     F.timestamp_millis(sent).alias("sent_at"))
 
 
