@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.llm.rows import without
+from pressroom.llm.rows import pack, unpack
 from pressroom.llm.words import U64, alnum, mix, per_piece, split_words
 from pressroom.session import ship_package
 
@@ -254,6 +254,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
     return found.withColumnRenamed("key", key).withColumn("contaminated", (F.col("n_hit") > 0) & share)
 
 
-def drop_contaminated(docs: DataFrame, found: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keep the texts that ``find_benchmark_passages`` does not mark, with all their columns."""
-    return without(docs, key, found.filter("contaminated").select(key).distinct())
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options: str | int) -> DataFrame:
+    """Keep the rows whose text ``find_benchmark_passages`` does not mark, with all their columns."""
+    rows = pack(docs).withColumn("text", F.col("row")[text])
+    found = find_benchmark_passages(rows, benchmark, "row", **options)
+    return unpack(found.filter("NOT contaminated"), docs.columns)

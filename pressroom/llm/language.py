@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.llm.rows import in_share
 from pressroom.llm.toxicity import held_out
 from pressroom.llm.words import KEEP, U64, Words, mix, per_piece, split_words
 from pressroom.session import ship_package
@@ -156,8 +157,7 @@ def fit_field(found: np.ndarray, marks: np.ndarray, labels: list[str]) -> Field:
 
 def learn_field(docs: DataFrame, sample: int = SAMPLE) -> Field | None:
     """Learn from ``key``, ``text`` and ``mark`` (the language); None where no text is marked."""
-    share = min(1.0, sample / max(docs.count(), 1))
-    chosen = docs.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = docs.filter(in_share(F.xxhash64("key"), sample, docs.count()))
 
     def spans(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(batch.column("text"), letters, lower=True)

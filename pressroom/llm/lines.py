@@ -1,21 +1,23 @@
-"""Remove runs of lines that an earlier place has too.
+"""Remove runs of lines that an earlier place has too, found by winnowing.
 
 A run is any number of lines in a row, from one up, that an earlier place (by key, then
 line) has as well, extended both ways as far as the two agree. Runs of ``least``
 characters or more are deleted.
 
-Only lines that stand in several places can be part of a run. From each of them, a
-window reaches ahead, and another one back, over as few lines as hold ``least``
-characters. Such a window depends on its lines alone, so equal runs have equal windows,
-and the windows of a run cover all of it. Blank lines beside a window belong to the run
-where both places have them. Each window that an earlier place has is deleted.
+From each line, a window reaches ahead over as few lines as hold ``least`` characters. Of
+each window the line with the least hash is a fingerprint. Equal runs hold equal windows, so
+they are guaranteed to share a fingerprint, and texts whose fingerprints stand nowhere else
+are done. In the others, the matches are extended from line to line both ways: windows ahead
+of and behind each line are compared whole, and those of a run cover all of it. Blank lines
+beside a window belong to the run where both places have them. Each window that an earlier
+place has is deleted.
 
 Everything is DataFrame operations. Places are aggregated before each shuffle and
 joined back, so a line that a third of all texts share is not gathered in one task.
 
-Null texts stay null. Rows that repeat a key are judged as one text: they delete
-nothing from each other. Rows with a null key stay as they are. All columns of the
-input are kept, whatever their names.
+Null texts stay null. Rows that repeat a key and a text are judged as one: they delete
+nothing from each other. Different texts with one key are ordered by a hash. Rows with a
+null key stay as they are. All columns of the input are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,9 +29,22 @@ from pressroom.llm.rows import pack, unpack
 from pressroom.session import cut_lineage
 
 
-def _shared_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Lines with text that stand in several places, with the number of blank lines ``before`` and ``after`` them."""
-    split = docs.select(F.col(key).alias("k"), F.split(F.col(text), "\n").alias("lines")).filter("k is not null")
+def _fingerprints(lines: Column, least: int) -> Column:
+    """Of each window of lines with ``least`` characters, the line with the least hash."""
+    def reach(line: Column, i: Column) -> Column:
+        own = F.struct(line["h"].alias("h"), line["p"].alias("p"))
+        # every line here has a character or more
+        ahead = F.aggregate(F.slice(lines, i + 2, least), F.struct(line["c"].alias("c"), own.alias("least")), lambda a, x: F.when(
+            a["c"] < least, F.struct((a["c"] + x["c"]).alias("c"), F.least(a["least"], F.struct(x["h"], x["p"])).alias("least"))
+        ).otherwise(a))
+        return F.when(line["c"] >= least, own).when(ahead["c"] >= least, ahead["least"])
+
+    return F.array_distinct(F.array_compact(F.transform(lines, reach)))
+
+
+def _matched_lines(docs: DataFrame, text: str, least: int) -> DataFrame:
+    """Lines of texts that share a fingerprint, with the number of blank lines ``before`` and ``after`` them."""
+    split = docs.select("k", F.split(F.col(text), "\n").alias("lines")).filter("k is not null")
     hashed = split.filter("lines is not null").select(
         F.monotonically_increasing_id().alias("row"), "k", F.size("lines").alias("n"),
         F.filter(F.transform("lines", lambda x, i: F.struct((i + 1).alias("p"), F.xxhash64(x).alias("h"),
@@ -39,19 +54,18 @@ def _shared_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         x["p"].alias("p"), x["h"].alias("h"), x["c"].alias("c"),
         (x["p"] - F.coalesce(F.get("lines", i - 1)["p"], F.lit(0)) - 1).alias("before"),
         (F.coalesce(F.get("lines", i + 1)["p"], F.col("n") + 1) - x["p"] - 1).alias("after")))
-    shared = hashed.select(F.explode("lines.h").alias("h")).groupBy("h").count().filter("count > 1").select("h")
+    prints = hashed.select("row", F.explode(_fingerprints(F.col("lines"), least)).alias("x")).select("row", "x.h")
+    shared = prints.groupBy("h").count().filter("count > 1").select("h")
     shared = cut_lineage(shared)  # a join with stored rows can split the places of a common line over tasks
-    return hashed.select("row", "k", F.explode(placed).alias("line")).select("row", "k", "line.*").join(shared, "h")
+    matched = prints.join(shared, "h").select("row").distinct()
+    return hashed.join(matched, "row").select("row", "k", F.explode(placed).alias("line")).select("row", "k", "line.*")
 
 
 def _windows(lines: DataFrame, least: int) -> DataFrame:
     """``(k, start, end, name)`` of the windows ahead of and behind each line; equal windows have equal names."""
     text = Window.partitionBy("row")
-    follows = F.lag("p").over(text.orderBy("p")) + F.col("before") + 1 == F.col("p")
-    # characters up to each line; a gap of ``least`` keeps windows from crossing lines that are not there
-    step = F.col("c").cast("long") + F.when(follows, 0).otherwise(least)
-    reached = lines.withColumn("step", step).withColumn("to", F.sum("step").over(text.orderBy("p"))).withColumn(
-        "from", F.col("to") - F.col("c"))
+    # characters up to each line
+    reached = lines.withColumn("to", F.sum("c").over(text.orderBy("p"))).withColumn("from", F.col("to") - F.col("c"))
     ahead = text.orderBy("from").rangeBetween(0, least - 1)
     behind = text.orderBy("to").rangeBetween(1 - least, 0)
     held = F.collect_list(F.struct("p", "h"))
@@ -70,9 +84,9 @@ def _windows(lines: DataFrame, least: int) -> DataFrame:
                         .alias("w")).select("k", "w.*")
 
 
-def repeated_runs(docs: DataFrame, key: str, text: str, least: int = 60) -> DataFrame:
-    """``(_key, _runs)``: the first and the last line, from 1, of each run to delete, in order."""
-    places = cut_lineage(_windows(_shared_lines(docs, key, text), least))
+def repeated_runs(docs: DataFrame, text: str, least: int = 60) -> DataFrame:
+    """``(_key, _runs)``: the first and the last line, from 1, of each run to delete, in order, for texts with a key ``k``."""
+    places = cut_lineage(_windows(_matched_lines(docs, text, least), least))
     firsts = (places.groupBy("name").agg(F.min(F.struct("k", "start")).alias("first"), F.count("*").alias("c"))
                     .filter("c > 1").select("name", "first"))
     later = places.join(cut_lineage(firsts), "name").filter(F.struct("k", "start") > F.col("first"))
@@ -91,8 +105,11 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     ``removed`` names a column to add with the number of lines deleted.
     """
-    found = repeated_runs(docs, key, text, least)
-    joined = pack(docs).join(found, F.col("row")[key] == F.col("_key"), "left")
+    def own(key: Column, text: Column) -> Column:
+        return F.when(key.isNotNull(), F.struct(key.alias("key"), F.xxhash64(text).alias("hash")))
+
+    found = repeated_runs(docs.select(own(F.col(key), F.col(text)).alias("k"), F.col(text).alias("text")), "text", least)
+    joined = pack(docs).join(found, own(F.col("row")[key], F.col("row")[text]) == F.col("_key"), "left")
     runs = F.col("_runs")
     cut = joined.withColumn("_lines", F.when(runs.isNotNull(), F.split(F.col("row")[text], "\n")))
     gaps = F.transform(F.sequence(F.lit(0), F.size(runs)), lambda i: F.struct(

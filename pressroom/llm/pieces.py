@@ -26,8 +26,8 @@ import os
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,16 +37,24 @@ from pressroom.llm.words import U64, mix, name_spans, per_piece, text_bytes
 from pressroom.session import ship_package
 
 LONGEST = 64
+#: Bytes that tell whether a longer piece can begin at a place.
+HEAD = 4
+#: Text bytes encoded at once. The lattices of frequent words are shared within them.
+PIECE = 1 << 19
 GOLDEN = U64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(NamedTuple):
-    """Piece names in order with their ids and weights, and the bytes of every id."""
+    """Piece names in order with their ids and weights, and the bytes of every id.
+
+    ``seen`` tells which names there may be, and ``reach`` how long a piece with given first bytes may be.
+    """
 
     names: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     seen: np.ndarray
+    reach: np.ndarray
     longest: int
     content: list[bytes]
 
@@ -73,9 +81,27 @@ def load_vocabulary(path: str | None = None, alpha: float = 1.0) -> Vocabulary:
     order, ids = np.argsort(names), np.array([*last.values()])
     seen = np.zeros(1 << 22, bool)
     seen[(names >> U64(42)).astype(np.int64)] = True
+    reach = np.full(1 << 20, HEAD, np.uint8)
+    np.maximum.at(reach, _heads(data)[ends - [len(p) for p in last]], np.minimum([len(p) for p in last], 255))
     # a factor for each byte keeps sums over a word within the range of doubles and changes no share
     weights = (ranks[ids] + 10.0) ** -alpha * np.exp(2.0 * np.array([len(p) for p in last]))
-    return Vocabulary(names[order], ids[order].astype(np.int32), weights[order], seen, max(map(len, last)), content)
+    return Vocabulary(names[order], ids[order].astype(np.int32), weights[order], seen, reach, max(map(len, last)), content)
+
+
+def _heads(data: np.ndarray) -> np.ndarray:
+    """A number below 2 ** 20 for the HEAD bytes from each place."""
+    padded = np.zeros(len(data) + HEAD, np.uint8)
+    padded[:len(data)] = data
+    fours = np.ndarray(len(data), np.uint32, padded, strides=(1,))
+    return ((fours * np.uint32(0x9E3779B1)) >> np.uint32(12)).astype(np.int64)
+
+
+def _look_up(names: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``names`` are pieces, and their places in the vocabulary."""
+    maybe = np.flatnonzero(vocabulary.seen[(names >> U64(42)).astype(np.int64)])
+    row = np.minimum(np.searchsorted(vocabulary.names, names[maybe]), len(vocabulary.names) - 1)
+    good = vocabulary.names[row] == names[maybe]
+    return maybe[good], row[good]
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -103,19 +129,21 @@ def sample_pieces(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, voca
     node = np.cumsum(size + 1) - size - 1  # the first of each word's size + 1 places
     length = np.arange(1, min(vocabulary.longest, LONGEST) + 1)
     froms, tos, ids, weights = [], [], [], []
+    every = np.arange(256)
+    single = _look_up(name_spans(every.astype(np.uint8), every, every + 1), vocabulary)[1]
     place = np.repeat(np.arange(len(size)), size)
     inner = np.arange(len(place)) - np.repeat(np.cumsum(size) - size, size)
+    far = vocabulary.reach[_heads(data)[begin[place] + inner]]
     for k in length:
-        fits = inner + k <= size[place]
-        place, inner = place[fits], inner[fits]
+        fits = (inner + k <= size[place]) & (far >= k)
+        place, inner, far = place[fits], inner[fits], far[fits]
         if not len(place):
             break
         at = begin[place] + inner
-        names = name_spans(data, at, at + k)
-        maybe = np.flatnonzero(vocabulary.seen[(names >> U64(42)).astype(np.int64)])
-        row = np.minimum(np.searchsorted(vocabulary.names, names[maybe]), len(vocabulary.names) - 1)
-        good = vocabulary.names[row] == names[maybe]
-        maybe, row = maybe[good], row[good]
+        if k == 1:  # every byte is a piece
+            maybe, row = np.arange(len(at)), single[data[at]]
+        else:
+            maybe, row = _look_up(name_spans(data, at, at + k), vocabulary)
         froms.append(node[place[maybe]] + inner[maybe])
         tos.append(froms[-1] + k)
         ids.append(vocabulary.ids[row])
@@ -126,7 +154,8 @@ def sample_pieces(data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, voca
     total[node] = 1
     depth = np.zeros(len(total), np.int64)
     depth[:] = np.arange(len(total)) - np.repeat(node, size + 1)
-    order = np.argsort(depth[tos] * len(total) + tos)
+    order = np.argsort(tos, kind="stable")  # a few ascending runs, which merge fast
+    order = order[np.argsort(depth[tos[order]].astype(np.uint8), kind="stable")]
     froms, tos, ids, weights = froms[order], tos[order], ids[order], weights[order]
     cuts = np.searchsorted(depth[tos], np.arange(1, int(size.max()) + 2))
     share = np.empty(len(tos))
@@ -185,7 +214,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
                                          mask=batch.column("text").is_null())
         return pa.RecordBatch.from_arrays([batch.column("row"), lists], ["row", "pieces"])
 
-    return unpack(per_piece(packed, rows, f"row {row}, pieces array<int>"), columns, **{pieces: F.col("pieces")})
+    return unpack(per_piece(packed, rows, f"row {row}, pieces array<int>", PIECE), columns, **{pieces: F.col("pieces")})
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text: str = "decoded") -> DataFrame:
@@ -193,9 +222,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", t
     ship_package()
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary.content)
 
-    @F.pandas_udf("string")
-    def join(lists: pd.Series) -> pd.Series:
-        content = sent.value
-        return lists.map(lambda ids: None if ids is None else b"".join([content[i] for i in ids.tolist()]).decode())
+    @F.arrow_udf("string")
+    def join(lists: pa.Array) -> pa.Array:
+        ids = pa.ListArray.from_arrays(lists.offsets, pa.array(sent.value, pa.binary()).take(lists.values), mask=lists.is_null())
+        return pc.binary_join(ids, pa.scalar(b"", pa.binary())).cast(pa.string())
 
     return encoded.withColumn(text, join(F.col(pieces)))

@@ -1,4 +1,4 @@
-"""Keep all columns of a table through joins, whatever their names."""
+"""Keep all columns of a table through joins, whatever their names, and sample its rows."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ def unpack(packed: DataFrame, columns: list[str], **changed: Column) -> DataFram
     return packed.select(*kept, *(v.alias(c) for c, v in changed.items() if c not in columns))
 
 
-def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose key is not in the one column of ``dropped``; null keys stay."""
-    gone = dropped.toDF("gone")
-    return unpack(pack(df).join(gone, F.col("row")[key] == F.col("gone"), "left_anti"), df.columns)
+def in_share(hashed: Column, wanted: int, total: int) -> Column:
+    """Whether a row is in a sample of about ``wanted`` of ``total`` rows, by a 64-bit hash; also for very small shares."""
+    if wanted >= total:
+        return F.lit(True)
+    return hashed < F.lit((wanted << 64) // total - (1 << 63))

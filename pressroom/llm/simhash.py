@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.llm.components import components
-from pressroom.llm.rows import without
+from pressroom.llm.rows import pack, unpack
 from pressroom.llm.words import U64, join_words, per_piece, split_words
 from pressroom.session import cut_lineage, ship_package
 
@@ -190,6 +190,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                          radius: int = 2) -> DataFrame:
-    """Keep one text of each group, that with the smallest key, with all its columns."""
-    found = near_duplicates(docs, key, text, shingle, radius)
-    return without(docs, key, found.filter(F.col(key) != F.col("component_id")).select(key).distinct())
+    """Keep one row of each group, one with the smallest key, with all its columns.
+
+    Rows are told apart by key and text, so other texts with the key of a dropped row stay. Of rows
+    that repeat both, one is kept.
+    """
+    own = F.xxhash64(F.col("row")[key], F.col("row")[text])
+    packed = pack(docs).withColumn("own", own)
+    rows = packed.select(F.struct(F.col("row")[key].isNull(), F.col("row")[key], "own").alias("id"),
+                         F.col("row")[text].alias("text"))
+    found = cut_lineage(near_duplicates(rows, "id", "text", shingle, radius).select(
+        F.col("id.own").alias("own"), (F.col("id") == F.col("component_id")).alias("first")))
+    # most rows are the only ones of their text and need no mark
+    marks = found.groupBy("own", "first").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR NOT first")
+    judged = packed.join(marks.select("own", "first"), "own", "left")
+    repeated = judged.filter("first").dropDuplicates(["own"])
+    return unpack(judged.filter("first IS NULL").select("row").union(repeated.select("row")), docs.columns)

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressroom.llm.rows import in_share, pack, unpack
 from pressroom.llm.words import U64, Words, alnum, mix, name_spans, per_piece, split_words
 from pressroom.session import cut_lineage, ship_package
 
@@ -164,23 +165,39 @@ def fit_scorer(labelled: DataFrame) -> Scorer:
     return scorer._replace(weights=fit_line(votes, belief))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "toxic",
-                   sample: int = SAMPLE) -> DataFrame:
-    """One row per text: ``key``, held_out and score (0 to 1)."""
+def learn_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "toxic",
+                 sample: int = SAMPLE) -> Scorer:
+    """Learn from the labelled texts that are not held out."""
     ship_package()
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     marks = (labels.select(F.col(key).alias("key"), F.col(mark).cast("int").alias("mark")).na.drop()
                    .filter(~held_out(F.col("key"))).groupBy("key").agg(F.max("mark").alias("mark")))
-    share = min(1.0, sample / max(marks.count(), 1))
-    chosen = marks.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = marks.filter(in_share(F.xxhash64("key"), sample, marks.count()))
     # the sample's size is bounded, so its keys can be sent to every task
-    scorer = fit_scorer(cut_lineage(docs.join(F.broadcast(chosen), "key").select("text", "mark")))
-    sent = docs.sparkSession.sparkContext.broadcast(scorer)
+    return fit_scorer(cut_lineage(docs.join(F.broadcast(chosen), "key").select("text", "mark")))
+
+
+def _scored(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """``row`` and ``score`` for rows of ``row`` and ``text``."""
+    sent = rows.sparkSession.sparkContext.broadcast(scorer)
+
+    def scores(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sent.value.score(batch.column("text")))],
+                                          ["row", "score"])
+
+    return per_piece(rows, scores, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "toxic",
+                   sample: int = SAMPLE) -> DataFrame:
+    """One row per text: ``key``, held_out and score (0 to 1)."""
+    scorer = learn_scorer(docs, labels, key, text, mark, sample)
+    found = _scored(docs.select(F.col(key).alias("row"), F.col(text).cast("string").alias("text")), scorer)
+    return found.select(F.col("row").alias(key), F.coalesce(held_out(F.col("row")), F.lit(False)).alias("held_out"), "score")
 
-    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sent.value.score(batch.column("text")))],
-                                          ["key", "score"])
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return per_piece(docs, rows, f"key {kind}, score double").select(
-        F.col("key").alias(key), F.coalesce(held_out(F.col("key")), F.lit(False)).alias("held_out"), "score")
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float, text: str = "text", **options: str | int) -> DataFrame:
+    """Keep the rows whose text scores below ``limit``, with all their columns. Each row is judged by its own text."""
+    scorer = learn_scorer(docs, labels, text=text, **options)
+    found = _scored(pack(docs).withColumn("text", F.col("row")[text].cast("string")), scorer)
+    return unpack(found.filter(F.col("score") < limit), docs.columns)
