@@ -4,6 +4,10 @@ Each stage takes ``(spark, docs, base_dir)`` and returns the documents that it k
 with the columns of ``documents``; the last one returns them with their vocabulary
 pieces. ``run`` writes every stage's result as Parquet into the session's shared
 checkpoint folder and reads it again, so a lost executor repeats one stage at most.
+
+Every row is judged by its own text. Null and empty texts are near duplicates of one
+another, so one of them stays; no other stage drops them. Of repeated rows one stays. A key
+may stand for several different texts, and each is judged alone.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.llm import decontamination, lines, pieces, simhash, toxicity
-from pressroom.llm.rows import without
 from pressroom.session import scratch_path
 from pressroom.sources.tables import read_table
 
@@ -24,8 +27,7 @@ TOXIC = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
-    scores = toxicity.score_toxicity(docs, read_table(spark, base_dir, "labels"))
-    return without(docs, "doc_id", scores.filter(F.col("score") >= TOXIC).select("doc_id").distinct())
+    return toxicity.drop_toxic(docs, read_table(spark, base_dir, "labels"), TOXIC)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -42,8 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold too much of a benchmark."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, base_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, found)
+    return decontamination.drop_contaminated(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
