@@ -526,3 +526,14 @@ def test_near_items_by_shared_readers(spark, monkeypatch):
         assert all([x[0] for x in sorted(p)] == list(range(1, len(p) + 1)) and sorted(p) == sorted(p, key=lambda x: x[1:])
                    and len({x[2] for x in p}) == len(p) for p in places.values())
     assert compared[2000] < 12 * compared[500]  # all pairs would be 16 times as many
+
+
+def test_words_of_one_topic_are_nearest_when_many_tasks_train(spark):
+    rng = np.random.default_rng(8)
+    topics = [[f"{t}{i}" for i in range(6)] for t in "ab"]
+    rows = [(rng.choice(topics[i % 2], 12).tolist(),) for i in range(1200)]
+    tokens = spark.createDataFrame(rows, "tokens array<string>")
+    vectors = TM.word_vectors(tokens, size=16, max_iter=8, per_task=4_000)  # four tasks
+    found = TM.nearest_words(vectors, 3).collect()
+    assert len(found) == 12
+    assert np.mean([w[0] == r.word[0] for r in found for w in r.nearest]) > 0.9
