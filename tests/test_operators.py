@@ -537,3 +537,14 @@ def test_words_of_one_topic_are_nearest_when_many_tasks_train(spark):
     found = TM.nearest_words(vectors, 3).collect()
     assert len(found) == 12
     assert np.mean([w[0] == r.word[0] for r in found for w in r.nearest]) > 0.9
+
+
+def test_only_final_neighbours_leave_a_block(spark, capsys):
+    rows = [(f"u{i % 7}", f"i{i % 23:02}", float(i % 5 + 1)) for i in range(300)]
+    scores = RC.summed_scores(spark.createDataFrame(rows, "user_code string, item_code string, score double"))
+    found = RC.similar_items(scores, k=4, block_size=3)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    ties = found.filter("item_code = 'i05'").orderBy("rank").collect()
+    values = [(-round(r.cosine, 12), r.neighbour) for r in ties]
+    assert len(ties) == 4 and values == sorted(values)
