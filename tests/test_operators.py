@@ -548,3 +548,12 @@ def test_only_final_neighbours_leave_a_block(spark, capsys):
     ties = found.filter("item_code = 'i05'").orderBy("rank").collect()
     values = [(-round(r.cosine, 12), r.neighbour) for r in ties]
     assert len(ties) == 4 and values == sorted(values)
+
+
+def test_shortest_paths_keep_edges_in_place(spark, monkeypatch, capsys):
+    cut = G.cut_lineage
+    monkeypatch.setattr(G, "cut_lineage", lambda df: (df.explain(), cut(df))[1])
+    edges = spark.createDataFrame([(0, 1, 2.0), (1, 2, 1.0), (0, 2, 5.0)], "src long, dst long, weight double")
+    got = {r.vertex_id: (r.distance, r.hops) for r in G.shortest_paths(edges, 0).collect()}
+    assert got == {0: (0.0, 0), 1: (2.0, 1), 2: (3.0, 2)}
+    assert "InMemoryTableScan [src" in capsys.readouterr().out
