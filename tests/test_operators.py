@@ -557,3 +557,14 @@ def test_shortest_paths_keep_edges_in_place(spark, monkeypatch, capsys):
     got = {r.vertex_id: (r.distance, r.hops) for r in G.shortest_paths(edges, 0).collect()}
     assert got == {0: (0.0, 0), 1: (2.0, 1), 2: (3.0, 2)}
     assert "InMemoryTableScan [src" in capsys.readouterr().out
+
+
+def test_projection_reads_filled_slots_only(spark):
+    from pyspark.ml.linalg import Vectors
+    from pressroom.operators.models import CovariancePCAModel
+    df = spark.createDataFrame([(Vectors.sparse(3, [0, 2], [1.0, 2.0]),)], ["v"])
+    model = CovariancePCAModel(components=[[1.0, math.inf, 3.0], [0.5, 1.0, 0.0]], inputCol="v", outputCol="out")
+    assert model.transform(df).first()["out"].toArray().tolist() == [7.0, 0.5]
+    dense = spark.createDataFrame([(Vectors.dense([1.0, 5.0, 2.0]),)], ["v"])
+    model = CovariancePCAModel(components=[[1.0, 2.0, 3.0]], inputCol="v", outputCol="out")
+    assert model.transform(dense).first()["out"].toArray().tolist() == [17.0]
