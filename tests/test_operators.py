@@ -568,3 +568,11 @@ def test_projection_reads_filled_slots_only(spark):
     dense = spark.createDataFrame([(Vectors.dense([1.0, 5.0, 2.0]),)], ["v"])
     model = CovariancePCAModel(components=[[1.0, 2.0, 3.0]], inputCol="v", outputCol="out")
     assert model.transform(dense).first()["out"].toArray().tolist() == [17.0]
+
+
+def test_documents_are_counted_in_small_portions():
+    import pandas as pd
+    frames = [pd.DataFrame({"row_key": range(1200)}), pd.DataFrame({"row_key": []})]
+    parts = list(TM._portions(frames))
+    assert [len(p) for p in parts] == [500, 500, 200]
+    assert pd.concat(parts)["row_key"].tolist() == list(range(1200))
