@@ -359,6 +359,27 @@ def test_textrank_against_brute_force(spark):
         assert abs(v - s[w]) / s[w] < 0.01
 
 
+def test_textrank_is_quicker_than_a_walk_over_all_pairs():
+    import pandas as pd
+    rng = np.random.default_rng(3)
+    frame = pd.DataFrame({"row_key": ["d"] * 20, "tokens": [[f"w{i}" for i in rng.integers(0, 4000, 20_000)] for _ in range(20)]})
+
+    class Frames:
+        def mapInPandas(self, rank, schema):
+            return list(rank(iter([frame])))
+
+    began = time.process_time()
+    for toks in frame["tokens"]:  # a plain walk over all pairs
+        seen = set()
+        for i in range(len(toks)):
+            for j in range(i + 1, min(i + 5, len(toks))):
+                if toks[i] != toks[j]:
+                    seen.add((min(toks[i], toks[j]), max(toks[i], toks[j])))
+    walked = time.process_time()
+    (found,) = TM.textrank(Frames(), k=21)
+    assert len(found) == 420 and time.process_time() - walked < walked - began
+
+
 def test_language_detection_fixture(spark):
     dic = spark.createDataFrame([("Latin", "en", "the"), ("Latin", "en", "The"), ("Latin", "fr", "le"),
                                  ("Cyrillic", "ru", "и")], "script string, lang string, word string")
