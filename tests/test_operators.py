@@ -560,6 +560,15 @@ def test_words_of_one_topic_are_nearest_when_many_tasks_train(spark):
     assert np.mean([w[0] == r.word[0] for r in found for w in r.nearest]) > 0.9
 
 
+def test_word_vectors_stay_out_of_the_driver(spark, capsys):
+    tokens = spark.createDataFrame([(["a", "b", "a", "c"],), (["c"],), ([],)], "tokens array<string>")
+    vectors = TM.word_vectors(tokens, size=4, max_iter=2, per_task=2)
+    vectors.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+    found = {r.word: r.vector for r in vectors.collect()}
+    assert set(found) == {"a", "b", "c"} and np.isfinite(list(found.values())).all()
+
+
 def test_only_final_neighbours_leave_a_block(spark, capsys):
     rows = [(f"u{i % 7}", f"i{i % 23:02}", float(i % 5 + 1)) for i in range(300)]
     scores = RC.summed_scores(spark.createDataFrame(rows, "user_code string, item_code string, score double"))
