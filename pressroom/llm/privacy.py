@@ -8,14 +8,14 @@ More spans come from generators of high recall, which propose every long token a
 every long number, overlapping the base spans or not. Gradient-boosted trees score
 them by format (length, shares of digits and capitals, changes between letters and
 digits, different characters) and by context (a word such as ``password`` or ``call``
-before them). The trees learn from the texts themselves: what passed a check, or
+before them). The trees learn from all of the texts themselves: what passed a check, or
 follows such a word, counts as sensitive, and plain words and numbers do not. The
-lowest score at which nine of ten accepted candidates of a second sample are sensitive becomes the
-threshold. Accepted candidates that touch no base span are added, as kinds
+lowest score at which nine of ten accepted candidates are sensitive becomes the threshold;
+for it, each half of the texts is scored by trees of the other half. Accepted candidates that touch no base span are added, as kinds
 ``secret`` and ``number``.
 
 All work on texts is DataFrame expressions and ``pyspark.ml``. Texts are read twice:
-for the samples, whose expected size is ``SAMPLE_TEXTS`` each, and for the spans.
+to learn, where equal candidates are counted, and for the spans.
 Null texts count as empty and have no spans. Repeated rows each get their own result.
 """
 
@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from pressroom.llm.rows import in_share
 from pressroom.session import cut_lineage
 
-#: Texts that the trees, and then the threshold, are fitted on, about.
-SAMPLE_TEXTS = 2000
 #: Share of accepted candidates that must be sensitive.
 PRECISION = 0.9
 
@@ -116,31 +114,41 @@ def _features(spans: DataFrame) -> DataFrame:
                         F.col("span.before").rlike(CUE).cast("double").alias("cue"))
 
 
-def _sample(docs: DataFrame, wanted: int, total: int, part: int) -> DataFrame:
-    """Labelled candidates of one sample of texts."""
-    chosen = docs.filter(in_share(F.xxhash64("text", F.lit(part)), wanted, total))
-    spans = chosen.select(F.explode(F.concat(_spans(F.col("text"), TOKEN), _spans(F.col("text"), NUMBER))).alias("span"))
+def _labelled(docs: DataFrame) -> DataFrame:
+    """The labelled candidates of all texts, equal ones counted, and in which half their texts are."""
+    first = in_share(F.xxhash64("text"), 1, 2).alias("first")
+    spans = docs.select(first, F.explode(F.concat(_spans(F.col("text"), TOKEN), _spans(F.col("text"), NUMBER))).alias("span"))
     value = F.col("span.value")
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     good = F.col("span.before").rlike(CUE) | _valid("card", value) | F.col("span.before").endswith("+")
     # a token of letters and digits without such a word before it may be either, and teaches nothing
-    return _features(spans.withColumn("label", good.cast("int")).filter(good | ~mixed))
+    known = _features(spans.withColumn("label", good.cast("int")).filter(good | ~mixed))
+    return known.groupBy("first", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 
-def fit_candidates(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[PipelineModel, float] | None:
-    """The fitted trees and their threshold, or None where the samples teach nothing."""
-    n = docs.count()
-    train = cut_lineage(_sample(docs, sample_texts, n, 0))
-    if train.select("label").distinct().count() < 2:
-        return None
+def _fit_trees(labelled: DataFrame) -> PipelineModel:
     # half of the labels come from the context, so the trees must also learn formats without it
-    blind = train.withColumn("cue", F.lit(0.0))
+    blind = labelled.withColumn("cue", F.lit(0.0))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, seed=1, maxMemoryInMB=64)
-    model = PipelineModel([assembler, trees.fit(assembler.transform(train.unionByName(blind)))])
-    scored = model.transform(_sample(docs, sample_texts, n, 1)).select(
-        "label", F.floor(vector_to_array("probability")[1] * 50).alias("level"))
-    levels = scored.groupBy("level").agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+    trees = GBTClassifier(labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=1, maxMemoryInMB=64)
+    return PipelineModel([assembler, trees.fit(assembler.transform(labelled.unionByName(blind)))])
+
+
+def fit_candidates(docs: DataFrame) -> tuple[PipelineModel, float] | None:
+    """The trees fitted on all texts and their threshold, or None where the texts teach nothing.
+
+    For the threshold, each half of the texts is scored by trees that learned from the other half.
+    """
+    labelled = cut_lineage(_labelled(docs))
+    halves = [labelled.filter("first"), labelled.filter("not first")]
+    taught = [half.select("label").distinct().count() == 2 for half in halves]
+    if labelled.select("label").distinct().count() < 2:
+        return None
+    model = _fit_trees(labelled)
+    judges = [_fit_trees(half) if both else model for half, both in zip(halves, taught, strict=True)]
+    scored = judges[1].transform(halves[0]).unionByName(judges[0].transform(halves[1])).select(
+        "label", "n", F.floor(vector_to_array("probability")[1] * 50).alias("level"))
+    levels = scored.groupBy("level").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).collect()
     threshold, good, total = 1.01, 0, 0
     for row in sorted(levels, key=lambda r: -r.level):
         good, total = good + row.good, total + row.n
@@ -149,8 +157,7 @@ def fit_candidates(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[P
     return model, max(threshold, 0.5)
 
 
-def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: ``key``, ``base`` spans by kind, and ``added`` spans.
 
     ``base`` has an array of start, end (code points, end exclusive) and value for each
@@ -159,7 +166,7 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     content = F.col("text")
     base = [_spans(content, p, mark=MARKS[k], check=lambda v, k=k: _valid(k, v)).alias(k) for k, p in PATTERNS.items()]
-    fitted = fit_candidates(docs, sample_texts)
+    fitted = fit_candidates(docs)
     found = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), "key", *base,
                                     _spans(content, MIXED).alias("secret"), _spans(content, NUMBER).alias("number")))
     taken = F.concat(*PATTERNS)

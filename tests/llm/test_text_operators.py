@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pressroom.llm import decontamination, language, lines, pieces, privacy, recompression, simhash, toxicity, urls
 
@@ -152,6 +153,16 @@ def test_base_spans_are_checked(spark):
     assert not any(found[2].values()) and not any(found[3].values())
 
 
+def test_private_data_is_learned_from_every_text(spark):
+    # made-up keys; the only ones that teach anything are in a few of many texts
+    rows = [(i, f"plain words number{'x' * (i % 9)}longer 1234567{i}") for i in range(6000)]
+    rows += [(6000 + i, f"password: k3y{i}Zq8Lm2Xv{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "key long, text string")
+    learned = privacy._labelled(docs).groupBy("label").agg(F.sum("n").alias("n")).collect()
+    assert {r.label: r.n for r in learned} == {0: 12000, 1: 4}
+    assert privacy.fit_candidates(docs) is not None
+
+
 def test_pieces_decode_to_the_text_and_follow_their_weights(docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
