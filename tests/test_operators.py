@@ -606,3 +606,26 @@ def test_documents_are_counted_in_small_portions():
     parts = list(TM._portions(frames))
     assert [len(p) for p in parts] == [500, 500, 200]
     assert pd.concat(parts)["row_key"].tolist() == list(range(1200))
+
+
+def _exchanges(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_term_weights_leave_the_terms_of_a_document_in_place(spark):
+    docs = [("a", ["x", "y", "x"]), ("b", ["y"]), ("c", []), ("d", ["z", "y"])]
+    tokens = spark.createDataFrame(docs, "row_key string, tokens array<string>")
+    found = TM.term_weights(tokens)
+    assert "hashpartitioning" not in _exchanges(found)
+    want = {("a", "x", 2 / 3, 1), ("a", "y", 1 / 3, 3), ("b", "y", 1.0, 3), ("d", "z", 0.5, 1), ("d", "y", 0.5, 3)}
+    assert {(r.row_key, r.term, r.tf, r.df) for r in found.collect()} == want
+    assert all(r.idf == pytest.approx(math.log(4 / r.df)) for r in found.collect())
+    counts = TM.term_counts(tokens, "row_key")
+    df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    assert sorted(TM._with_df(counts, df, most=1).collect()) == sorted(TM._with_df(counts, df).collect())
+
+
+def test_terms_of_a_repeated_key_are_counted_together(spark):
+    tokens = spark.createDataFrame([("a", ["x", "y"]), ("a", ["x", "x"]), ("b", ["y"])], "k string, tokens array<string>")
+    assert {(r.k, r.term, r.n) for r in TM.term_counts(tokens, "k").collect()} == {("a", "x", 3), ("a", "y", 1), ("b", "y", 1)}
