@@ -629,3 +629,10 @@ def test_term_weights_leave_the_terms_of_a_document_in_place(spark):
 def test_terms_of_a_repeated_key_are_counted_together(spark):
     tokens = spark.createDataFrame([("a", ["x", "y"]), ("a", ["x", "x"]), ("b", ["y"])], "k string, tokens array<string>")
     assert {(r.k, r.term, r.n) for r in TM.term_counts(tokens, "k").collect()} == {("a", "x", 3), ("a", "y", 1), ("b", "y", 1)}
+
+
+def test_count_vectors_leave_the_terms_of_a_document_in_place(spark):
+    docs = [("a", ["x", "y", "x", "y"]), ("b", ["y", "x"]), ("c", ["y", "y", "y"]), ("d", ["z", "z"])]
+    found = TM.count_vectors(spark.createDataFrame(docs, "row_key string, tokens array<string>"))
+    assert "hashpartitioning" not in _exchanges(found)
+    assert {tuple(r) for r in found.collect()} == {("a", "y", 2), ("c", "y", 3)}
