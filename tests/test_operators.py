@@ -636,3 +636,20 @@ def test_count_vectors_leave_the_terms_of_a_document_in_place(spark):
     found = TM.count_vectors(spark.createDataFrame(docs, "row_key string, tokens array<string>"))
     assert "hashpartitioning" not in _exchanges(found)
     assert {tuple(r) for r in found.collect()} == {("a", "y", 2), ("c", "y", 3)}
+
+
+def test_items_are_compared_by_reader_while_lists_are_short(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(f"u{u}", f"i{i}", float(s)) for u, i, s in zip(rng.integers(0, 30, 300), rng.integers(0, 60, 300), rng.integers(-1, 6, 300))]
+    scores = RC.summed_scores(spark.createDataFrame(rows, "user_code string, item_code string, score double"))
+
+    def listed(block_size=None):
+        return {(r.item_code, r.rank): (r.neighbour, round(r.cosine, 9)) for r in RC.similar_items(scores, 5, block_size).collect()}
+
+    by_blocks = listed(7)
+    with monkeypatch.context() as m:
+        m.setattr(RC, "LONGEST", 0)
+        assert listed() == by_blocks
+    # passing all items along all blocks is only for long lists
+    monkeypatch.setattr(RC, "_nearest", None)
+    assert by_blocks and listed() == by_blocks
