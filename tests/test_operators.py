@@ -653,3 +653,12 @@ def test_items_are_compared_by_reader_while_lists_are_short(spark, monkeypatch):
     # passing all items along all blocks is only for long lists
     monkeypatch.setattr(RC, "_nearest", None)
     assert by_blocks and listed() == by_blocks
+
+
+def test_recall_compares_items_by_reader(spark, monkeypatch):
+    monkeypatch.setattr(RC, "_nearest", None)
+    schema = "user_code string, item_code string, score double"
+    train = spark.createDataFrame([("u", "a", 1.0), ("u", "b", 1.0), ("v", "a", 2.0)], schema)
+    test = spark.createDataFrame([("v", "b", 1.0), ("v", "c", 1.0)], schema)
+    recs = RC.recommend_from_neighbours(train, RC.similar_items(train, 50), 50)
+    assert tuple(RC.recall(recs, test).first()) == (1, 2, 0.5)
