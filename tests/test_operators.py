@@ -662,3 +662,30 @@ def test_recall_compares_items_by_reader(spark, monkeypatch):
     test = spark.createDataFrame([("v", "b", 1.0), ("v", "c", 1.0)], schema)
     recs = RC.recommend_from_neighbours(train, RC.similar_items(train, 50), 50)
     assert tuple(RC.recall(recs, test).first()) == (1, 2, 0.5)
+
+
+def test_hazard_tree_reads_the_training_texts_once(spark):
+    from pressroom.operators import models as MD
+    # made-up articles of two kinds
+    texts = [("flood water river rising" if i % 2 else "fire smoke forest burning") + f" word{i % 7}" for i in range(80)]
+    rows = spark.createDataFrame([(t, t.split()[0]) for t in texts], "text string, label string")
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for pdf in batches:
+            reads.add(len(pdf))
+            yield pdf
+
+    model = MD.fit_hazard_tree(rows.mapInPandas(read, rows.schema), "text", "label", [], [], n_features=50, k=2)
+    assert reads.value == len(texts)
+    assert MD.accuracy(model.transform(rows)) == 1.0
+
+
+def test_principal_components_of_sparse_vectors(spark):
+    from pressroom.operators import models as MD
+    from pyspark.ml.linalg import Vectors
+    x = np.random.default_rng(3).integers(0, 3, (40, 6)) * np.arange(1.0, 7.0)
+    df = spark.createDataFrame([(Vectors.sparse(6, [(i, v) for i, v in enumerate(r) if v]),) for r in x.tolist()], ["v"])
+    (found,) = MD.CovariancePCA(k=1, inputCol="v", outputCol="out").fit(df).getOrDefault("components")
+    want = np.linalg.eigh(np.cov(x.T))[1][:, -1]
+    assert np.allclose(found, want * np.sign(want[np.argmax(np.abs(want))]))
