@@ -183,6 +183,7 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         return _rows(batch, words.texts()[places], names[places], "mark")
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        batch = batch.filter(batch.column("marks").is_valid())
         words = split_words(batch.column("text"))
         at, texts = _open_windows(batch, words, width), words.texts()
         names, places = _marks(words, at, width)
@@ -219,7 +220,8 @@ def remove_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     marked = per_piece(judged, marks, f"key {kind}, mark long")
     shared = marked.groupBy("mark").agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b")
     owned = marked.join(shared.select("mark"), "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
-    named = per_piece(judged.join(owned, "key"), windows, f"key {kind}, window long")
+    # a left join, as an inner one would filter the texts first and so shuffle them once more
+    named = per_piece(judged.join(owned, "key", "left"), windows, f"key {kind}, window long")
     judged = judged.join(_later(named, "window"), "key", "left")
     return per_piece(judged, rows, f"key {kind}, n_words long, n_removed long, kept string, kept_sha256 string"
                      ).withColumnRenamed("key", key)

@@ -1,6 +1,8 @@
 """Text operators against brute force, on small rows made up for the tests."""
 
+import contextlib
 import hashlib
+import io
 import os
 import re
 from collections import Counter, defaultdict
@@ -46,6 +48,23 @@ def test_shared_passages_match_brute_force(docs):
         assert row.kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_shared_passages_shuffle_texts_once(spark, tmp_out):
+    path = os.path.join(tmp_out, "texts")
+    spark.range(3).selectExpr("id AS doc_id", "'a b' AS text").write.parquet(path)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            recompression.remove_shared_passages(spark.read.parquet(path)).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(re.findall(r"\) Exchange\nInput [^\n]*\btext#", plan.getvalue())) == 1
+
+
 def test_benchmark_passages_match_brute_force(spark, docs):
     items = [(1, passage(1, 40).upper()), (2, "one"), (3, None), (4, "..."), (5, "a a a"), (6, passage(1, 30))]
     found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
