@@ -437,6 +437,40 @@ def test_model_jobs_keep_their_laws(spark, small_dir, job):
         assert abs(sum(r.dist2 for r in rows) - df.agg(F.sum("dist2")).first()[0]) < 1e-9
 
 
+def test_item_factors_match_dense_least_squares(spark):
+    from pyspark.ml.recommendation import ALS
+
+    from pressroom.operators import factors as FA
+    rank, reg, alpha, seed = 4, 0.1, 1.5, 3
+    rng = np.random.default_rng(1)
+    table = np.where(rng.random((30, 12)) < 0.2, rng.integers(1, 9, (30, 12)), 0).astype(float)
+    table[0], table[1, :2], table[:, 3] = 2.0, -1.0, 0.0
+    table[2:, 3], table[2, 3] = 0.0, -2.0
+    rows = [(u, i, float(table[u, i])) for u, i in zip(*np.nonzero(table))]
+    rows = [(int(u), int(i), s) for u, i, s in rows]
+
+    def half(scores, x):
+        found = np.zeros((len(scores), rank))
+        for m, s in enumerate(scores):
+            if (s > 0).any():
+                matrix = x.T @ x + reg * (s > 0).sum() * np.eye(rank) + x.T @ (alpha * np.abs(s)[:, None] * x)
+                found[m] = np.linalg.solve(matrix, x.T @ np.where(s > 0, 1 + alpha * s, 0))
+        return found
+
+    scores = spark.createDataFrame(rows, "u int, i int, score double")
+    users = np.zeros((30, rank))
+    for r in FA.first_factors(scores, rank, seed).collect():
+        users[r.id] = r.factors
+    for _ in range(3):
+        items = half(table.T, users)
+        users = half(table, items)
+    got = {r.id: r.factors for r in FA.item_factors(scores, rank, 3, reg, alpha, seed).collect()}
+    assert sorted(got) == sorted({i for _, i, _ in rows})
+    assert all(np.allclose(got[i], items[i], atol=1e-4) for i in got)
+    als = ALS(rank=rank, maxIter=3, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="u", itemCol="i", ratingCol="score", seed=seed)
+    assert all(np.allclose(got[r.id], r.features, atol=1e-3) for r in als.fit(scores).itemFactors.collect())
+
+
 def test_topics_use_every_term(spark):
     from pressroom.operators import models as MD
     n = 2**18 + 50
