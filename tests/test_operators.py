@@ -660,6 +660,31 @@ def test_term_weights_leave_the_terms_of_a_document_in_place(spark):
     assert sorted(TM._with_df(counts, df, most=1).collect()) == sorted(TM._with_df(counts, df).collect())
 
 
+def test_term_weights_make_the_tokens_once(spark, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def words(text):
+        made.add(1)
+        return None if text is None else text.split()
+
+    docs = [("a", "x y x"), ("b", "y"), (None, "y z"), ("c", ""), ("d", None)]
+    tokens = spark.createDataFrame(docs, "row_key string, text string").select("row_key", words("text").alias("tokens"))
+    # rows of rarer terms are joined apart
+    joined = TM._with_df
+    monkeypatch.setattr(TM, "_with_df", lambda counts, df: joined(counts, df, most=1))
+    found = {(r.row_key, r.term, r.tf, r.df, round(math.exp(r.idf) * r.df)) for r in TM.term_weights(tokens).collect()}
+    assert found == {("a", "x", 2 / 3, 1, 5), ("a", "y", 1 / 3, 3, 5), ("b", "y", 1.0, 3, 5),
+                     (None, "y", 0.5, 3, 5), (None, "z", 0.5, 1, 5)}
+    assert made.value == len(docs)
+
+
+def test_term_weights_add_up_the_rows_of_a_repeated_key(spark):
+    tokens = spark.createDataFrame([("a", ["x", "y"]), ("a", ["x", "y"]), ("b", ["y"])], "row_key string, tokens array<string>")
+    assert {(r.row_key, r.term, r.tf, r.df) for r in TM.term_weights(tokens).collect()} == {
+        ("a", "x", 1.0, 1), ("a", "y", 1.0, 2), ("b", "y", 1.0, 2)}
+
+
 def test_terms_of_a_repeated_key_are_counted_together(spark):
     tokens = spark.createDataFrame([("a", ["x", "y"]), ("a", ["x", "x"]), ("b", ["y"])], "k string, tokens array<string>")
     assert {(r.k, r.term, r.n) for r in TM.term_counts(tokens, "k").collect()} == {("a", "x", 3), ("a", "y", 1), ("b", "y", 1)}
