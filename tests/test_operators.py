@@ -341,6 +341,15 @@ def test_tokens_keep_user_terms_and_split_han(spark):
     assert got == {"a": ["heat wave", "hit", "north vale", "暴雨", "雨河", "河道", "x1"]}
 
 
+def test_tokens_may_be_long_and_hold_any_sign(spark):
+    # texts and terms made up for this test
+    texts = ["x" * 50_000 + " y", "b-c]d ^a 中b-c国人", "", "\x01kept whole\x01 rest\x01", "the 中 ñandú٣"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    got = {r.k: r.tokens for r in TM.tokenize(df, "k", "t", ["b-c", "^a", "]"], ["the", "it's"], 1).collect()}
+    assert got == {0: ["x" * 50_000, "y"], 1: ["b-c", "]", "d", "^a", "中", "b-c", "国人"], 2: [],
+                   3: ["kept whole", "rest"], 4: ["中", "ñandú٣"]}
+
+
 def test_textrank_against_brute_force(spark):
     toks = ["a", "b", "c", "a", "d", "e", "b", "f"]
     df = spark.createDataFrame([("d", toks)], "row_key string, tokens array<string>")
