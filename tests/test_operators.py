@@ -350,6 +350,18 @@ def test_tokens_may_be_long_and_hold_any_sign(spark):
                    3: ["kept whole", "rest"], 4: ["中", "ñandú٣"]}
 
 
+def test_edges_stay_inside_their_document(spark):
+    docs = [("a", ["y", "x", "y", "é", "z", "z", "中"]), ("b", None), ("c", ["x"]), ("d", []), (None, ["w", "x"]), ("e", ["v", "v"]),
+            ("a", ["y", "x"])]
+    tokens = spark.createDataFrame(docs, "k string, tokens array<string>").coalesce(1)
+    want = []
+    for key, words in docs:
+        near = [tuple(sorted((v, w))) for i, v in enumerate(words or []) for w in words[i + 1:i + 3] if v != w]
+        want += [(key, *pair, near.count(pair)) for pair in set(near)]
+    found = TM.cooccurrence_edges(tokens, "k", 3).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_textrank_against_brute_force(spark):
     toks = ["a", "b", "c", "a", "d", "e", "b", "f"]
     df = spark.createDataFrame([("d", toks)], "row_key string, tokens array<string>")
