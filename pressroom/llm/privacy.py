@@ -35,17 +35,18 @@ from pressroom.session import cut_lineage
 PRECISION = 0.9
 
 # An attempt begins where a run of its characters begins or where the last match
-# ended, and runs are never given back; long runs then take linear time.
+# ended, and runs are never given back; long runs then take linear time. Patterns that
+# begin with a digit try it first, because looking back at every character takes much longer.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 MARKS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 TOKEN = r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{12,}+"
 MIXED = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+"
-NUMBER = r"(?<![0-9])[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+"
+NUMBER = r"[0-9](?<![0-9]{2})(?:[\x20().-]{0,2}+[0-9]){6,}+"
 CUE = r"(?i)(password|passwd|pwd|secret|token|api.?key|call|phone|tel|card|ssn|account)[^A-Za-z0-9]*$"
 FEATURES = ["size", "digits", "capitals", "changes", "different", "gaps", "cue"]
 

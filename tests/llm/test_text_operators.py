@@ -244,3 +244,13 @@ def test_empty_tables(spark, docs):
     assert privacy.find_private_data(none).count() == 0
     assert decontamination.find_benchmark_passages(docs, items).filter("n_hit > 0").count() == 0
     assert toxicity.score_toxicity(docs, labels).filter("score >= 0.3").count() == 0
+
+
+def test_numbers_and_addresses_begin_where_their_digits_begin(spark):
+    # numbers made up for this test
+    texts = ["1.2.3.4.5.6.7.8 x10.0.0.1", "a1234567 12-34 (56) 78", "1234567é7654321", "1.2.3", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, text string")
+    found = df.select("k", *(privacy._spans(F.col("text"), p)["value"].alias(n)
+                             for n, p in (("ip", privacy.PATTERNS["ip"]), ("number", privacy.NUMBER)))).orderBy("k").collect()
+    assert [r.ip for r in found] == [["1.2.3.4", "5.6.7.8", "10.0.0.1"], [], [], [], [], []]
+    assert [r.number for r in found] == [["1.2.3.4.5.6.7.8"], ["1234567 12-34 (56) 78"], ["1234567", "7654321"], [], [], []]
